@@ -22,7 +22,7 @@ d AS (SELECT *, year(time) AS y, month(time) AS m FROM exceed_delivery WHERE yea
 ff AS (SELECT variable, y, m, min(source_file) AS source_file FROM d GROUP BY ALL),
 loaded AS (
   SELECT lim.criterion, d.variable, lim.threshold, d.cell_id, d.lat, d.lon, CAST(d.time AS DATE) AS date,
-         CASE WHEN isnan(d.exceed_count) THEN NULL ELSE TRY_CAST(d.exceed_count AS BIGINT) END AS exceed_count
+         CASE WHEN d.exceed_count::VARCHAR IN ('nan', '-nan') THEN NULL ELSE TRY_CAST(d.exceed_count AS BIGINT) END AS exceed_count
   FROM d JOIN ff USING (variable, y, m, source_file)
   JOIN lim ON d.variable = lim.variable AND d.threshold = CAST(lim.threshold AS FLOAT))
 """
@@ -81,7 +81,7 @@ products AS (
 """
 
 WIND_COUNTS_SQL = "WITH " + LIMITS_CTE + """,
-w AS (SELECT variable, cell_id, lat, lon, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM wind_samples)
+w AS (SELECT variable, cell_id, lat, lon, ts, CASE WHEN value::VARCHAR IN ('nan', '-nan') THEN NULL ELSE value END AS value FROM wind_samples)
 SELECT w.variable, lim.threshold, w.cell_id, w.lat, w.lon, CAST(w.ts AS DATE) AS date,
        count(DISTINCT w.ts) FILTER (WHERE w.value > CAST(lim.threshold AS FLOAT)) AS exceed_count
 FROM w JOIN lim ON w.variable = lim.variable
@@ -92,15 +92,15 @@ ICE_FLAGS_SQL = "WITH " + LIMITS_CTE + """,
 i AS (SELECT cell_id, lat, lon, ts, 'avg_sithick' AS variable, avg_sithick AS value FROM ice_daily
       UNION ALL SELECT cell_id, lat, lon, ts, 'avg_siconc', avg_siconc FROM ice_daily)
 SELECT i.variable, lim.threshold, i.cell_id, i.lat, i.lon, CAST(i.ts AS DATE) AS date,
-       CAST(max(CASE WHEN i.value > CAST(lim.threshold AS FLOAT) AND NOT isnan(i.value) THEN 1 ELSE 0 END) AS BIGINT) AS exceed_count
+       CAST(max(CASE WHEN i.value > CAST(lim.threshold AS FLOAT) AND NOT i.value::VARCHAR IN ('nan', '-nan') THEN 1 ELSE 0 END) AS BIGINT) AS exceed_count
 FROM i JOIN lim ON i.variable = lim.variable
 GROUP BY ALL
 """
 
 SCAN_OBSERVATIONS_SQL = """
-SELECT variable, cell_id, lat, lon, ts, CASE WHEN isnan(value) THEN NULL ELSE CAST(value AS DOUBLE) END AS value FROM wind_samples
-UNION ALL SELECT 'avg_sithick', cell_id, lat, lon, ts, CASE WHEN isnan(avg_sithick) THEN NULL ELSE CAST(avg_sithick AS DOUBLE) END FROM ice_daily
-UNION ALL SELECT 'avg_siconc', cell_id, lat, lon, ts, CASE WHEN isnan(avg_siconc) THEN NULL ELSE CAST(avg_siconc AS DOUBLE) END FROM ice_daily
+SELECT variable, cell_id, lat, lon, ts, CASE WHEN value::VARCHAR IN ('nan', '-nan') THEN NULL ELSE CAST(value AS DOUBLE) END AS value FROM wind_samples
+UNION ALL SELECT 'avg_sithick', cell_id, lat, lon, ts, CASE WHEN avg_sithick::VARCHAR IN ('nan', '-nan') THEN NULL ELSE CAST(avg_sithick AS DOUBLE) END FROM ice_daily
+UNION ALL SELECT 'avg_siconc', cell_id, lat, lon, ts, CASE WHEN avg_siconc::VARCHAR IN ('nan', '-nan') THEN NULL ELSE CAST(avg_siconc AS DOUBLE) END FROM ice_daily
 """
 
 RULE_NORMALIZATION_SQL = "WITH " + RULES_CTE + """
@@ -126,7 +126,7 @@ WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.variable = v.variable AND p.ye
 
 SELECT_THRESHOLD_SQL = """
 SELECT '10ws_exceed18' AS criterion, cell_id, lat, lon, CAST(time AS DATE) AS date,
-       CASE WHEN isnan(exceed_count) THEN NULL ELSE TRY_CAST(exceed_count AS BIGINT) END AS exceed_count, source_file
+       CASE WHEN exceed_count::VARCHAR IN ('nan', '-nan') THEN NULL ELSE TRY_CAST(exceed_count AS BIGINT) END AS exceed_count, source_file
 FROM exceed_delivery WHERE variable = '10ws' AND threshold = CAST(18 AS FLOAT)
 """
 
@@ -409,8 +409,8 @@ FROM wind_samples GROUP BY ALL
 
 SAMPLE_QUARANTINE_SQL = """
 WITH k AS (SELECT variable, cell_id, ts, count(*) AS n,
-                  count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS n_missing,
-                  count(DISTINCT value) FILTER (WHERE NOT isnan(value)) AS n_values
+                  count(*) FILTER (WHERE value IS NULL OR value::VARCHAR IN ('nan', '-nan')) AS n_missing,
+                  count(DISTINCT value) FILTER (WHERE NOT value::VARCHAR IN ('nan', '-nan')) AS n_values
            FROM wind_samples GROUP BY ALL),
 r AS (SELECT variable, cell_id, ts, 'missing' AS reason, n_missing AS n_rows FROM k
       UNION ALL SELECT variable, cell_id, ts, 'repeat', n - n_missing - 1 FROM k
@@ -423,7 +423,7 @@ WITH s AS (SELECT *, date_trunc('month', ts) AS ym FROM wind_samples),
 f AS (SELECT variable, cell_id, ym, source_file, min(received_at) AS arrival FROM s GROUP BY ALL),
 pick AS (SELECT variable, cell_id, ym, arg_max(source_file, (arrival, source_file)) AS source_file FROM f GROUP BY ALL)
 SELECT s.variable, s.cell_id, any_value(s.lat) AS lat, any_value(s.lon) AS lon, s.ts,
-       max(CASE WHEN isnan(s.value) THEN NULL ELSE s.value END) AS value, s.source_file
+       max(CASE WHEN s.value::VARCHAR IN ('nan', '-nan') THEN NULL ELSE s.value END) AS value, s.source_file
 FROM s JOIN pick USING (variable, cell_id, ym, source_file) GROUP BY s.variable, s.cell_id, s.ts, s.source_file
 """
 
