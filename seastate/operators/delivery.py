@@ -71,7 +71,13 @@ def load_delivery(
     variables = limits.select("variable").distinct()
     rows = delivery.where(period_filter("time", first_year, last_year))
     rows = rows.join(F.broadcast(variables), "variable", "left_semi")
-    rows = keep_first_file(rows)
+    return match_limits(keep_first_file(rows), limits)
+
+
+def match_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Delivered rows whose stored float32 threshold equals a limit rounded
+    to float32, as tidy criterion rows (the limits table is configuration,
+    hence the broadcast)."""
     lim = limits.select("variable", F.col("threshold32").alias("stored"), "threshold", "criterion")
     matched = rows.withColumnRenamed("threshold", "stored").join(F.broadcast(lim), ["variable", "stored"])
     return matched.select(

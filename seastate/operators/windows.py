@@ -62,7 +62,12 @@ def weather_windows(days: DataFrame, windows: Sequence[int] = config.WINDOWS, ga
     """Per combination, cell, calendar month and window length: the share of
     existing days at the centre of a fully suitable frame, all years pooled.
     The window lengths are aggregated side by side and unpivoted last."""
-    flagged = with_window_flags(days, windows=windows, gaps=gaps)
+    return likelihood(with_window_flags(days, windows=windows, gaps=gaps), windows)
+
+
+def likelihood(flagged: DataFrame, windows: Sequence[int] = config.WINDOWS) -> DataFrame:
+    """Monthly share of flagged days per combination, cell and length, from
+    rows carrying ``flag_<w>`` columns."""
     agg = flagged.groupBy("combination", "cell_id", "lat", "lon", F.month("date").alias("month")).agg(
         *[F.avg(flag_column(w)).alias(flag_column(w)) for w in windows]
     )

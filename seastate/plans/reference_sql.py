@@ -88,6 +88,17 @@ FROM w JOIN lim ON w.variable = lim.variable
 GROUP BY ALL
 """
 
+STREAMING_DAILY_EXCEEDANCE_SQL = "WITH " + LIMITS_CTE + """,
+g AS (SELECT received_at, max(ts) AS gmax FROM wind_samples GROUP BY 1),
+p AS (SELECT received_at, max(gmax) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM g),
+acc AS (SELECT s.* FROM wind_samples s JOIN p USING (received_at) WHERE p.prior IS NULL OR s.ts >= p.prior - INTERVAL 62 DAY),
+w AS (SELECT variable, cell_id, lat, lon, ts, CASE WHEN value::VARCHAR IN ('nan', '-nan') THEN NULL ELSE value END AS value FROM acc)
+SELECT w.variable, lim.threshold, w.cell_id, w.lat, w.lon, CAST(w.ts AS DATE) AS date,
+       count(DISTINCT w.ts) FILTER (WHERE w.value > CAST(lim.threshold AS FLOAT)) AS exceed_count
+FROM w JOIN lim ON w.variable = lim.variable
+GROUP BY ALL
+"""
+
 ICE_FLAGS_SQL = "WITH " + LIMITS_CTE + """,
 i AS (SELECT cell_id, lat, lon, ts, 'avg_sithick' AS variable, avg_sithick AS value FROM ice_daily
       UNION ALL SELECT cell_id, lat, lon, ts, 'avg_siconc', avg_siconc FROM ice_daily)
@@ -440,6 +451,23 @@ FROM loaded GROUP BY variable, year(date), month(date)
 """
 
 
+STREAMING_MONTHLY_SQL = "WITH " + DAYS_CTE + """
+SELECT combination, cell_id, lat, lon, CAST(month(date) AS INTEGER) AS month, count(*) AS n_days,
+       count(*) FILTER (WHERE suitable) AS n_suitable, (count(*) FILTER (WHERE suitable)) / count(*) AS fraction
+FROM cdays GROUP BY ALL
+"""
+
+
+def streaming_queries() -> dict[str, str]:
+    """Reference SQL of the streaming jobs: their final tables equal these."""
+    return {
+        "streaming_daily_exceedance": STREAMING_DAILY_EXCEEDANCE_SQL,
+        "streaming_store_ingest": DELIVERY_LOAD_SQL,
+        "streaming_monthly_climatology": STREAMING_MONTHLY_SQL,
+        "streaming_weather_windows": WEATHER_WINDOWS_SQL,
+    }
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL per report name."""
     return {
