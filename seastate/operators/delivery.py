@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.expressions import criterion_name, nan_to_null
+from ..sources.tables import literal_rows
 
 
 def period_filter(col: str, first_year: int, last_year: int):
@@ -97,7 +98,7 @@ def month_spine(spark: SparkSession, variables: Sequence[str], first_year: int,
     months = spark.range(first_year * 12, (last_year + 1) * 12).select(
         (F.col("id") / 12).cast("int").alias("year"), (F.col("id") % 12 + 1).cast("int").alias("month")
     )
-    v = spark.createDataFrame([(x,) for x in variables], "variable string")
+    v = literal_rows(spark, [("variable", "string")], [(x,) for x in variables])
     return v.crossJoin(months)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.expressions import criterion_name, limit_number, limit_text
+from ..sources.tables import literal_rows
 
 
 def limits_table(spark: SparkSession, limits: Iterable[tuple[str, str]] = config.DEFAULT_LIMITS) -> DataFrame:
@@ -20,8 +21,7 @@ def limits_table(spark: SparkSession, limits: Iterable[tuple[str, str]] = config
     criterion``. ``threshold32`` is the limit rounded to float32, the form in
     which stored thresholds and float32 values are compared."""
     rows = [(v, str(lim)) for v, lim in limits]
-    df = spark.createDataFrame(rows, "variable string, limit string")
-    return limits_from_text(df)
+    return limits_from_text(literal_rows(spark, [("variable", "string"), ("limit", "string")], rows))
 
 
 def limits_from_text(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from .. import config
 from ..functions.expressions import product_name
 from ..operators import climatology, delivery, exceedance, rules as rules_ops, suitability
 from ..sources import store
-from ..sources.tables import drop_auxiliary
+from ..sources.tables import drop_auxiliary, literal_rows
 
 STATISTICS = ("windows", "mean", "extremes")
 
@@ -29,12 +29,13 @@ def delivery_load_job(
     limits: DataFrame,
     first_year: int = config.FIRST_YEAR,
     last_year: int = config.LAST_YEAR,
+    variables: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The delivered store as one tidy table of named criteria, and the
     variable-months of the period that have no file."""
     table = delivery.load_delivery(delivered, limits, first_year, last_year)
-    variables = [r.variable for r in limits.select("variable").distinct().collect()]
-    missing = delivery.missing_months(spark, delivered, sorted(variables), first_year, last_year)
+    variables = sorted({v for v, _ in config.DEFAULT_LIMITS}) if variables is None else list(variables)
+    missing = delivery.missing_months(spark, delivered, variables, first_year, last_year)
     return table, missing
 
 
@@ -70,16 +71,19 @@ def resumable_exceedance_job(
 ) -> DataFrame:
     """The exceedance job written one year at a time. A year is recorded as
     done only after its write commits, so a restart after a stop skips the
-    finished years and redoes at most the interrupted one."""
+    finished years and redoes at most the interrupted one. The remaining
+    years are counted in one pass over the raw tables and checkpointed, so
+    the per-year writes do not rescan them."""
     progress = f"{store_path}/_progress"
     done = _completed(spark, progress)
-    for year in range(first_year, last_year + 1):
-        if year in done:
-            continue
-        in_year = delivery.period_filter("ts", year, year)
-        daily = exceedance.raw_exceedance(drop_auxiliary(wind).where(in_year), ice.where(in_year), limits)
-        store.write_exceedance(daily, store_path)
-        spark.createDataFrame([(year,)], "batch int").write.mode("append").parquet(progress)
+    todo = [y for y in range(first_year, last_year + 1) if y not in done]
+    if todo:
+        in_range = delivery.period_filter("ts", todo[0], todo[-1])
+        daily = exceedance.raw_exceedance(drop_auxiliary(wind).where(in_range), ice.where(in_range), limits)
+        daily = daily.where(F.year("date").isin(todo)).checkpoint(eager=True)
+        for year in todo:
+            store.write_exceedance(daily.where(F.year("date") == year), store_path)
+            literal_rows(spark, [("batch", "int")], [(year,)]).write.mode("append").parquet(progress)
     return store.read_exceedance(spark, store_path).where(
         F.year("date").between(first_year, last_year)
     )
@@ -137,14 +141,14 @@ def read_products(
         for p in parts[1:]:
             out = out.unionByName(p.select(*cols))
     else:
-        out = spark.createDataFrame([], "statistic string, combination string, cell_id bigint, lat double, lon double, "
-                                        "month int, window_days int, quantile double, fraction double, period string")
+        out = literal_rows(spark, list(zip(cols, ["string", "string", "bigint", "double", "double", "int", "int",
+                                                  "double", "double", "string"])), [])
     present = out.select("statistic", "combination").distinct()
     if combinations is None:
         wanted = present.select("combination").distinct()
     else:
-        wanted = spark.createDataFrame([(c,) for c in combinations], "combination string")
-    stats = spark.createDataFrame([(s,) for s in STATISTICS], "statistic string")
+        wanted = literal_rows(spark, [("combination", "string")], [(c,) for c in combinations])
+    stats = literal_rows(spark, [("statistic", "string")], [(s,) for s in STATISTICS])
     missing = stats.crossJoin(wanted).join(present, ["statistic", "combination"], "left_anti")
     return out, missing
 

@@ -458,6 +458,28 @@ FROM cdays GROUP BY ALL
 """
 
 
+RAW_LOADED_CTE = """
+rl AS (SELECT DISTINCT variable, CAST(trim("limit") AS DOUBLE) AS threshold FROM limit_rules),
+obs AS (SELECT variable, cell_id, lat, lon, ts, CASE WHEN value::VARCHAR IN ('nan', '-nan') THEN NULL ELSE value END AS value
+        FROM wind_samples WHERE year(ts) BETWEEN 1990 AND 1999
+        UNION ALL SELECT 'avg_sithick', cell_id, lat, lon, ts,
+               CASE WHEN avg_sithick::VARCHAR IN ('nan', '-nan') THEN NULL ELSE avg_sithick END
+        FROM ice_daily WHERE year(ts) BETWEEN 1990 AND 1999
+        UNION ALL SELECT 'avg_siconc', cell_id, lat, lon, ts,
+               CASE WHEN avg_siconc::VARCHAR IN ('nan', '-nan') THEN NULL ELSE avg_siconc END
+        FROM ice_daily WHERE year(ts) BETWEEN 1990 AND 1999),
+loaded AS (
+  SELECT o.variable, rl.threshold, o.cell_id, o.lat, o.lon, CAST(o.ts AS DATE) AS date,
+         CASE WHEN o.variable IN ('10ws', '100ws')
+              THEN count(DISTINCT o.ts) FILTER (WHERE o.value > CAST(rl.threshold AS FLOAT))
+              ELSE max(CASE WHEN o.value > CAST(rl.threshold AS FLOAT) THEN 1 ELSE 0 END) END AS exceed_count
+  FROM obs o JOIN rl ON o.variable = rl.variable
+  GROUP BY o.variable, rl.threshold, o.cell_id, o.lat, o.lon, CAST(o.ts AS DATE))
+"""
+
+RAW_PRODUCTS_SQL = "WITH " + FLAGS_CTE.replace(LOADED_CTE, RAW_LOADED_CTE) + "SELECT * FROM products"
+
+
 def streaming_queries() -> dict[str, str]:
     """Reference SQL of the streaming jobs: their final tables equal these."""
     return {
@@ -498,6 +520,7 @@ def all_queries() -> dict[str, str]:
         "best_month_per_cell": BEST_MONTH_SQL,
         "criterion_catalog": CRITERION_CATALOG_SQL,
         "climatology_job": CLIMATOLOGY_PRODUCTS_SQL,
+        "raw_to_products_job": RAW_PRODUCTS_SQL,
         "write_products": WRITE_PRODUCTS_SQL,
         "read_products": READ_PRODUCTS_SQL,
         "select_slice": SELECT_SLICE_SQL,
