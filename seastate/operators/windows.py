@@ -87,3 +87,28 @@ def centered_rolling_mean(series: DataFrame, w: int = 3, keys: Sequence[str] = (
         "rolling_mean",
         F.when(F.count("exceed_count").over(f) == w, F.avg("exceed_count").over(f)),
     )
+
+
+def workable_runs(days: DataFrame, keys: Sequence[str] = ("combination", "cell_id")) -> DataFrame:
+    """Runs of consecutive workable days per key: ``start`` date, ``run_days``.
+
+    Days are consecutive when they follow each other in the key's series
+    (missing dates are bridged, as for weather windows). A run is found as an
+    island: the difference between a day's position in the series and its
+    position among workable days is constant within a run.
+    """
+    series = Window.partitionBy(*keys).orderBy("date")
+    ranked = days.withColumn("pos", F.row_number().over(series)).where(F.col("suitable"))
+    ranked = ranked.withColumn("island", F.col("pos") - F.row_number().over(series))
+    return ranked.groupBy(*keys, "island").agg(
+        F.min("date").alias("start"), F.count(F.lit(1)).alias("run_days"), F.first("lat").alias("lat"), F.first("lon").alias("lon")
+    ).drop("island")
+
+
+def run_length_distribution(days: DataFrame) -> DataFrame:
+    """How many runs of each length start in each calendar month, per
+    combination and cell."""
+    runs = workable_runs(days)
+    return runs.groupBy("combination", "cell_id", "lat", "lon", F.month("start").cast("int").alias("month"), "run_days").agg(
+        F.count(F.lit(1)).alias("n_runs")
+    ).withColumn("run_days", F.col("run_days").cast("int"))

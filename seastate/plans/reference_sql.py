@@ -201,6 +201,16 @@ UNION ALL SELECT combination, cell_id, lat, lon, month, 5, w5 FROM ww
 UNION ALL SELECT combination, cell_id, lat, lon, month, 7, w7 FROM ww
 """
 
+WORKABLE_RUN_LENGTHS_SQL = "WITH " + DAYS_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY combination, cell_id ORDER BY date) AS pos FROM cdays),
+s AS (SELECT *, pos - row_number() OVER (PARTITION BY combination, cell_id ORDER BY date) AS island FROM r WHERE suitable),
+runs AS (SELECT combination, cell_id, any_value(lat) AS lat, any_value(lon) AS lon, min(date) AS start, count(*) AS run_days
+         FROM s GROUP BY combination, cell_id, island)
+SELECT combination, cell_id, lat, lon, CAST(month(start) AS INTEGER) AS month, CAST(run_days AS INTEGER) AS run_days,
+       count(*) AS n_runs
+FROM runs GROUP BY ALL
+"""
+
 CENTERED_ROLLING_MEAN_SQL = "WITH " + LOADED_CTE + """,
 s AS (SELECT cell_id, lat, lon, date, exceed_count FROM loaded WHERE criterion = '10ws_exceed18')
 SELECT cell_id, lat, lon, date, exceed_count,
@@ -514,6 +524,7 @@ def all_queries() -> dict[str, str]:
         "weather_windows_gap_break": WEATHER_WINDOWS_GAP_BREAK_SQL,
         "window_flags": WINDOW_FLAGS_SQL,
         "centered_rolling_mean": CENTERED_ROLLING_MEAN_SQL,
+        "workable_run_lengths": WORKABLE_RUN_LENGTHS_SQL,
         "criterion_monthly_climatology": CRITERION_MONTHLY_CLIMATOLOGY_SQL,
         "annual_exceedance_totals": ANNUAL_EXCEEDANCE_TOTALS_SQL,
         "period_comparison": PERIOD_COMPARISON_SQL,

@@ -178,6 +178,12 @@ def window_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.window_flags(_days(spark, data_dir))
 
 
+def workable_run_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive workable days per combination, cell, start month
+    and run length: how often a window of exactly that many days occurs."""
+    return windows.run_length_distribution(_days(spark, data_dir))
+
+
 def centered_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred 3-day mean of hours above 18 m/s at 10 m per cell."""
     series = _loaded(spark, data_dir).where(F.col("criterion") == "10ws_exceed18")

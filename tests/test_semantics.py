@@ -269,3 +269,23 @@ def test_window_likelihood_never_rises_with_length(spark):
         assert f[1] == pytest.approx(mean[m])
         assert f[1] >= f[3] >= f[5] >= f[7]
         assert all(0 <= v <= 1 and not math.isnan(v) for v in f.values())
+
+
+def test_workable_runs_match_a_plain_scan(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up series with gaps and alternating spells, checked against a plain loop.
+    dates = [d for d in days_of(2003) if rnd.random() < 0.9]
+    ok = [rnd.random() < 0.7 for _ in dates]
+    rows = [("c", *CELL, d, s) for d, s in zip(dates, ok)]
+    days = spark.createDataFrame(rows, "combination string, cell_id long, lat double, lon double, date date, suitable boolean")
+    got = {(r.month, r.run_days): r.n_runs for r in windows.run_length_distribution(days).collect()}
+    want, start, n = {}, None, 0
+    for d, s in zip(dates + [None], ok + [False]):
+        if s:
+            start, n = (start or d), n + 1
+        elif n:
+            want[(start.month, n)] = want.get((start.month, n), 0) + 1
+            start, n = None, 0
+    assert got == want
