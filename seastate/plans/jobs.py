@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .. import config
 from ..functions.expressions import product_name
 from ..operators import climatology, delivery, exceedance, rules as rules_ops, suitability
@@ -80,7 +81,7 @@ def resumable_exceedance_job(
     if todo:
         in_range = delivery.period_filter("ts", todo[0], todo[-1])
         daily = exceedance.raw_exceedance(drop_auxiliary(wind).where(in_range), ice.where(in_range), limits)
-        daily = daily.where(F.year("date").isin(todo)).checkpoint(eager=True)
+        daily = cut_lineage(daily.where(F.year("date").isin(todo)))
         for year in todo:
             store.write_exceedance(daily.where(F.year("date") == year), store_path)
             literal_rows(spark, [("batch", "int")], [(year,)]).write.mode("append").parquet(progress)
@@ -95,7 +96,7 @@ def summarize(exceedance_table: DataFrame, rules: DataFrame, windows: Sequence[i
     every statistic reads the summary, and the lineage is cut so a lost
     executor recomputes nothing upstream."""
     days = suitability.combine_criteria(exceedance_table, rules)
-    return climatology.monthly_summary(days, windows).checkpoint(eager=True)
+    return cut_lineage(climatology.monthly_summary(days, windows))
 
 
 def climatology_job(
@@ -225,6 +226,6 @@ def merge_samples(spark: SparkSession, all_rows: DataFrame, new_rows: DataFrame,
     kept = old_months.join(touched, day, "left_anti")
     # The merged months are materialised in the checkpoint folder before the
     # store's partitions are replaced, since they are read from the store.
-    merged = kept.unionByName(recount).checkpoint(eager=True)
+    merged = cut_lineage(kept.unionByName(recount))
     store.write_exceedance(merged, store_path)
     return store.read_exceedance(spark, store_path)

@@ -16,7 +16,7 @@ from .. import config
 from ..operators import areas as area_ops
 from ..operators import climatology, delivery, exceedance, grid, quality, suitability, verification, windows
 from ..operators import rules as rules_ops
-from ..session import work_dir
+from ..session import cut_lineage, work_dir
 from ..sources import gridfiles, store
 from ..sources.tables import read_table, scan_observations as scan_tables
 from . import jobs
@@ -441,7 +441,7 @@ def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and conflicting wind sample keys; the quarantine
     and the clean one-row-per-key table are written side by side."""
     folder = work_dir(spark, "quarantine")
-    summary = quality.sample_key_summary(_t(spark, data_dir, "wind_samples")).checkpoint(eager=True)
+    summary = cut_lineage(quality.sample_key_summary(_t(spark, data_dir, "wind_samples")))
     quality.sample_quarantine(summary).write.mode("overwrite").parquet(f"{folder}/quarantine")
     quality.clean_samples(summary).write.mode("overwrite").parquet(f"{folder}/clean")
     return spark.read.parquet(f"{folder}/quarantine")

@@ -54,3 +54,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with
+    its lineage cut, so a lost executor recomputes nothing upstream."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
