@@ -229,3 +229,82 @@ def merge_samples(spark: SparkSession, all_rows: DataFrame, new_rows: DataFrame,
     merged = cut_lineage(kept.unionByName(recount))
     store.write_exceedance(merged, store_path)
     return store.read_exceedance(spark, store_path)
+
+
+REPORT_TABLES = ("comparison", "map_layers", "isolines", "area_profile")
+
+
+def siting_report_job(
+    spark: SparkSession,
+    exceedance_table: DataFrame,
+    rules: DataFrame,
+    reanalysis: DataFrame,
+    aliases: DataFrame,
+    areas: DataFrame,
+    out_dir: str,
+    period: str,
+    recompute: bool = True,
+    verify: bool = True,
+    visualize: bool = True,
+    windows: Sequence[int] = config.WINDOWS,
+) -> DataFrame:
+    """The report run: optionally recompute the products, then build the
+    model-versus-reanalysis comparison, the map table, the window isolines
+    and the area profiles from the saved products, each written as a table.
+
+    Returns a manifest ``report, path, n_rows`` of the tables written.
+    """
+    from ..operators import areas as area_ops
+    from ..operators import grid, verification
+
+    out_dir = out_dir.rstrip("/")
+    product_dir = f"{out_dir}/products"
+    if recompute:
+        paths = climatology_job(spark, exceedance_table, rules, product_dir, period, windows)
+    else:
+        paths = [f"{product_dir}/{s}" for s in STATISTICS]
+    products, _ = read_products(spark, paths, period)
+    written = []
+    if verify:
+        labels = verification.model_criteria(aliases)
+        criteria = exceedance_table.join(F.broadcast(labels.select("criterion")), "criterion", "left_semi")
+        comparison = verification.compare_sources(
+            verification.criterion_statistics(criteria), verification.read_reanalysis(reanalysis, aliases), areas, labels
+        )
+        written.append(("comparison", comparison))
+    if visualize:
+        cells = exceedance_table.select("cell_id", "lat", "lon")
+        lat_axis, lon_axis = grid.axis_table(cells, "lat"), grid.axis_table(cells, "lon")
+        keys = ["combination", "cell_id", "lat", "lon", "month"]
+        mean = products.where(F.col("statistic") == "mean").select(*keys, "fraction")
+        ww = (
+            products.where(F.col("statistic") == "windows")
+            .groupBy(*keys)
+            .pivot("window_days", list(windows))
+            .agg(F.first("fraction"))
+        )
+        ww = ww.select(*keys, *[F.col(str(w)).alias(f"ww{w}") for w in windows])
+        stats = mean.join(ww, keys, "left")
+        written.append(("map_layers", grid.map_layers(stats, lat_axis, lon_axis, windows)))
+        written.append(("isolines", grid.isoline_crossings(products.where(F.col("statistic") == "windows"), lat_axis, lon_axis)))
+        profile = products.where(F.col("statistic").isin("mean", "extremes"))
+        means = area_ops.area_weighted_mean(
+            profile, areas, ["combination", "month", "statistic", "quantile"], roles=("profile", "both")
+        )
+        q = F.col("quantile")
+        wide = means.groupBy("area", "combination", "month").agg(
+            F.max(F.when(F.col("statistic") == "mean", F.col("fraction"))).alias("mean"),
+            F.max(F.when(q == 0.05, F.col("fraction"))).alias("q05"),
+            F.max(F.when(q == 0.5, F.col("fraction"))).alias("q50"),
+            F.max(F.when(q == 0.95, F.col("fraction"))).alias("q95"),
+        )
+        titled = wide.join(F.broadcast(areas.select("area", "title")), "area").select(
+            "area", "title", "combination", F.col("month").cast("int"), "mean", "q05", "q50", "q95"
+        )
+        written.append(("area_profile", titled))
+    manifest = []
+    for name, df in written:
+        path = f"{out_dir}/reports/{name}"
+        df.write.mode("overwrite").parquet(path)
+        manifest.append((name, path, spark.read.parquet(path).count()))
+    return literal_rows(spark, [("report", "string"), ("path", "string"), ("n_rows", "bigint")], manifest)

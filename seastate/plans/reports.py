@@ -256,6 +256,21 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products
 
 
+def siting_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products recomputed, then comparison, map, isoline and area-profile
+    tables built from them; returns the manifest of tables written."""
+    return jobs.siting_report_job(
+        spark,
+        _loaded(spark, data_dir),
+        _rules(spark, data_dir),
+        _t(spark, data_dir, "reanalysis_stats"),
+        _t(spark, data_dir, "source_aliases"),
+        _t(spark, data_dir, "areas"),
+        work_dir(spark, "siting-report"),
+        PERIOD,
+    )
+
+
 def select_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-day window likelihood map for July, selected by value."""
     p = _products(spark, data_dir)

@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_files(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
+    """Several delivered files of one table concatenated in one scan,
+    repeated rows kept, the auxiliary ``valid_time`` column dropped."""
+    return drop_auxiliary(spark.read.schema(schemas.TABLES[name]).parquet(*paths))
+
+
 def literal_rows(spark: SparkSession, columns: Sequence[tuple[str, str]], rows: Sequence[Sequence]) -> DataFrame:
     """A small table of literal rows (rules, labels, spines), built inside
     the JVM so that no Python worker is needed to produce it."""

@@ -106,3 +106,25 @@ def test_products_round_trip_and_missing_report(spark, data_root, scratch_dir):
     assert {x.combination for x in out.select("combination").distinct().collect()} == {"crew_access"}
     assert {(x.statistic, x.combination) for x in missing.collect()} == {
         ("windows", "no_such_combination"), ("mean", "no_such_combination"), ("extremes", "no_such_combination")}
+
+
+def test_siting_report_tables_equal_the_single_reports(spark, data_root):
+    from seastate.plans import reports
+
+    data_dir = os.path.join(data_root, "odd")
+    manifest = {r.report: r for r in reports.siting_report_job(spark, data_dir).collect()}
+    assert set(manifest) == {"comparison", "map_layers", "isolines", "area_profile"}
+    for name, single in (("comparison", reports.compare_sources), ("map_layers", reports.map_layers_table),
+                         ("area_profile", reports.area_profile_table), ("isolines", reports.isoline_crossings)):
+        got = spark.read.parquet(manifest[name].path)
+        want = single(spark, data_dir)
+        assert manifest[name].n_rows == want.count()
+        cols = want.columns
+        assert rows_of(got.select(*cols)) == rows_of(want), name
+
+
+def rows_of(df):
+    def norm(v):
+        return (v is None, round(v, 9) if isinstance(v, float) else (v if v is not None else 0))
+
+    return sorted(tuple(norm(v) for v in r) for r in df.collect())
