@@ -81,9 +81,10 @@ def resumable_exceedance_job(
     if todo:
         in_range = delivery.period_filter("ts", todo[0], todo[-1])
         daily = exceedance.raw_exceedance(drop_auxiliary(wind).where(in_range), ice.where(in_range), limits)
-        daily = cut_lineage(daily.where(F.year("date").isin(todo)))
+        # Laid out for the store once, so the yearly writes below only filter.
+        daily = cut_lineage(store.store_layout(daily.where(F.year("date").isin(todo))))
         for year in todo:
-            store.write_exceedance(daily.where(F.year("date") == year), store_path)
+            store.write_partitioned(daily.where(F.col("year") == year), store_path, ["variable", "year", "month"])
             literal_rows(spark, [("batch", "int")], [(year,)]).write.mode("append").parquet(progress)
     return store.read_exceedance(spark, store_path).where(
         F.year("date").between(first_year, last_year)

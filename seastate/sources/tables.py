@@ -27,12 +27,8 @@ def read_files(spark: SparkSession, paths: Sequence[str], name: str) -> DataFram
 
 
 def literal_rows(spark: SparkSession, columns: Sequence[tuple[str, str]], rows: Sequence[Sequence]) -> DataFrame:
-    """A small table of literal rows (rules, labels, spines), built inside
-    the JVM so that no Python worker is needed to produce it."""
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in columns])
-    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for (n, t), v in zip(columns, row)]) for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    """A small table of literal rows: rules, labels, spines."""
+    return spark.createDataFrame([tuple(r) for r in rows], ", ".join(f"{n} {t}" for n, t in columns))
 
 
 def drop_auxiliary(df: DataFrame) -> DataFrame:
