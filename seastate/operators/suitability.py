@@ -19,8 +19,8 @@ from .. import config
 def within_tolerance(count: Column, allowed: Column, literal: bool = False) -> Column:
     """Count at most ``allowed``; NULL counts are unsuitable.
 
-    ``literal=True`` gives the original code's rule, which also fails a
-    count of exactly one hour whatever the tolerance.
+    ``literal=True`` applies the literal rule instead, under which a count
+    of exactly one hour also fails, whatever the tolerance.
     """
     ok = count <= allowed
     if literal:

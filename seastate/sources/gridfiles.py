@@ -1,6 +1,6 @@
 """Dense grid files: packing exceedance rows into arrays and back.
 
-Each variable-month is written as a folder named like the original store's
+Each variable-month is written as a folder named like the delivered store's
 files, ``YYYY_MM_DD_to_YYYY_MM_DD_<variable>_timestep_<minutes>_daily_thresh_exceed``,
 holding one NumPy ``.npz`` file per spatial tile of ``tile_cells`` x
 ``tile_cells`` grid points. Tiles keep every group bounded however large the

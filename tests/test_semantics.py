@@ -26,7 +26,7 @@ def rule_table(spark, rows):
     return rules.normalize_rules(df)
 
 
-# The original package's own check, extended to every month ----------------
+# Two daily series for 2001 and their combination, checked for every month --
 
 
 @pytest.fixture(scope="module")
