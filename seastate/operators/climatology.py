@@ -153,6 +153,18 @@ def products_from_summary(
     return out.select(*PRODUCT_COLUMNS)
 
 
+def select_slice(products: DataFrame, statistic: str, month: int | None = None, window_days: int | None = None,
+                 quantile: float | None = None) -> DataFrame:
+    """One slice of a product table picked by value, never by position, so
+    products holding other or fewer months, lengths or quantiles work the
+    same; a value that is absent gives no rows."""
+    cond = F.col("statistic") == statistic
+    for col, value in (("month", month), ("window_days", window_days), ("quantile", quantile)):
+        if value is not None:
+            cond = cond & (F.col(col) == value)
+    return products.where(cond)
+
+
 def climatology_products(
     days: DataFrame,
     windows: Sequence[int] = config.WINDOWS,

@@ -273,8 +273,7 @@ def siting_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-day window likelihood map for July, selected by value."""
-    p = _products(spark, data_dir)
-    s = p.where((F.col("statistic") == "windows") & (F.col("window_days") == 5) & (F.col("month") == 7))
+    s = climatology.select_slice(_products(spark, data_dir), "windows", month=7, window_days=5)
     return s.select("combination", "cell_id", "lat", "lon", "fraction")
 
 
