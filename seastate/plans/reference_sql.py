@@ -253,6 +253,33 @@ SELECT l.criterion, l.variable, l.threshold, coalesce(any_value(a.label), l.crit
 FROM loaded l LEFT JOIN source_aliases a ON a.criterion = l.criterion GROUP BY l.criterion, l.variable, l.threshold
 """
 
+ICE_SEASON_LENGTH_SQL = "WITH " + LOADED_CTE + """,
+iday AS (SELECT criterion, cell_id, any_value(lat) AS lat, any_value(lon) AS lon, date,
+                CAST(CASE WHEN month(date) >= 7 THEN year(date) ELSE year(date) - 1 END AS INTEGER) AS season,
+                max(exceed_count) AS c
+         FROM loaded WHERE variable IN ('avg_sithick', 'avg_siconc') GROUP BY criterion, cell_id, date),
+isl AS (SELECT criterion, cell_id, season,
+               (date - DATE '1970-01-01') - row_number() OVER (PARTITION BY criterion, cell_id, season ORDER BY date) AS island
+        FROM iday WHERE c >= 1),
+longest AS (SELECT criterion, cell_id, season, max(len) AS longest_run
+            FROM (SELECT criterion, cell_id, season, count(*) AS len FROM isl GROUP BY criterion, cell_id, season, island)
+            GROUP BY ALL)
+SELECT d.criterion, d.cell_id, any_value(d.lat) AS lat, any_value(d.lon) AS lon, d.season, count(*) AS n_days,
+       count(*) FILTER (WHERE d.c IS NULL) AS n_missing, count(*) FILTER (WHERE d.c >= 1) AS n_ice_days,
+       min(d.date) FILTER (WHERE d.c >= 1) AS first_ice_date, max(d.date) FILTER (WHERE d.c >= 1) AS last_ice_date,
+       CAST(coalesce(any_value(l.longest_run), 0) AS BIGINT) AS longest_run
+FROM iday d LEFT JOIN longest l ON d.criterion = l.criterion AND d.cell_id = l.cell_id AND d.season = l.season
+GROUP BY d.criterion, d.cell_id, d.season
+"""
+
+SEASON_WINDOW_CALENDAR_SQL = "WITH " + FLAGS_CTE + """,
+cal AS (SELECT combination, cell_id, lat, lon, strftime(date, '%m-%d') AS calendar_day, avg(f5) AS p FROM wf GROUP BY ALL)
+SELECT combination, cell_id, lat, lon, 5 AS window_days, 0.5::DOUBLE AS level, count(*) AS n_calendar_days,
+       count(*) FILTER (WHERE p >= 0.5) AS n_likely_days,
+       min(calendar_day) FILTER (WHERE p >= 0.5) AS first_day, max(calendar_day) FILTER (WHERE p >= 0.5) AS last_day
+FROM cal GROUP BY combination, cell_id, lat, lon
+"""
+
 SELECT_SLICE_SQL = "WITH " + FLAGS_CTE + """
 SELECT combination, cell_id, lat, lon, fraction FROM windows WHERE window_days = 5 AND month = 7
 """
@@ -530,6 +557,8 @@ def all_queries() -> dict[str, str]:
         "period_comparison": PERIOD_COMPARISON_SQL,
         "best_month_per_cell": BEST_MONTH_SQL,
         "criterion_catalog": CRITERION_CATALOG_SQL,
+        "ice_season_length": ICE_SEASON_LENGTH_SQL,
+        "season_window_calendar": SEASON_WINDOW_CALENDAR_SQL,
         "climatology_job": CLIMATOLOGY_PRODUCTS_SQL,
         "raw_to_products_job": RAW_PRODUCTS_SQL,
         "write_products": WRITE_PRODUCTS_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import areas as area_ops
-from ..operators import climatology, delivery, exceedance, grid, quality, suitability, verification, windows
+from ..operators import climatology, delivery, exceedance, grid, quality, seasons, suitability, verification, windows
 from ..operators import rules as rules_ops
 from ..session import cut_lineage, work_dir
 from ..sources import gridfiles, store
@@ -229,6 +229,18 @@ def criterion_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ice_season_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days over each ice limit per cell and winter season (July to June),
+    with the first and last such day and the longest run."""
+    return seasons.ice_seasons(_loaded(spark, data_dir))
+
+
+def season_window_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days from which a 5-day weather window is likely (share of
+    years at least 0.5) per combination and cell, first and last of them."""
+    return seasons.window_season_calendar(_days(spark, data_dir), window_days=5, level=0.5)
+
+
 # Products -----------------------------------------------------------------
 
 

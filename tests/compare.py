@@ -19,7 +19,7 @@ def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return ("", 0)
     if isinstance(v, float):
         if math.isnan(v):
