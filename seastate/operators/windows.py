@@ -112,3 +112,54 @@ def run_length_distribution(days: DataFrame) -> DataFrame:
     return runs.groupBy("combination", "cell_id", "lat", "lon", F.month("start").cast("int").alias("month"), "run_days").agg(
         F.count(F.lit(1)).alias("n_runs")
     ).withColumn("run_days", F.col("run_days").cast("int"))
+
+
+def waiting_on_weather(days: DataFrame, windows: Sequence[int] = config.WINDOWS) -> DataFrame:
+    """Waiting time for a weather window, per combination, cell, calendar
+    month and window length: from each day, the calendar days until the next
+    run of ``w`` workable rows starts (0 when one starts that day).
+
+    ``n_days`` counts the days of the month, ``n_censored`` those with no
+    later window in the series, and ``mean_wait_days`` / ``max_wait_days``
+    summarise the others. Runs count rows, as for the weather windows, so a
+    missing date is bridged.
+
+    The next start is a running minimum along the days in reverse order
+    (unbounded preceding to current row), which Spark evaluates
+    incrementally, one pass per cell series. Both Window operators and the
+    monthly aggregation share the ``cell_id`` partitioning of the days.
+    """
+    keys = ("combination", "cell_id")
+    ok = F.col("suitable").cast("int")
+    ahead = Window.partitionBy(*keys).orderBy("date")
+    out = days
+    for w in windows:
+        starts = F.coalesce(F.sum(ok).over(ahead.rowsBetween(0, w - 1)) == w, F.lit(False))
+        out = out.withColumn(f"start_{w}", F.when(starts, F.col("date")))
+    behind = Window.partitionBy(*keys).orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for w in windows:
+        nxt = F.min(f"start_{w}").over(behind)
+        out = out.withColumn(f"wait_{w}", F.date_diff(nxt, F.col("date")))
+    agg = out.groupBy("combination", "cell_id", "lat", "lon", F.month("date").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        *[F.count_if(F.col(f"wait_{w}").isNull()).alias(f"n_censored_{w}") for w in windows],
+        *[F.avg(f"wait_{w}").alias(f"mean_wait_{w}") for w in windows],
+        *[F.max(f"wait_{w}").alias(f"max_wait_{w}") for w in windows],
+    )
+    stack = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(w).alias("window_days"),
+                    F.col(f"n_censored_{w}").alias("n_censored"),
+                    F.col(f"mean_wait_{w}").cast("double").alias("mean_wait_days"),
+                    F.col(f"max_wait_{w}").cast("int").alias("max_wait_days"),
+                )
+                for w in windows
+            ]
+        )
+    ).alias("s")
+    return agg.select("combination", "cell_id", "lat", "lon", "month", "n_days", stack).select(
+        "combination", "cell_id", "lat", "lon", "month", "s.window_days", "n_days", "s.n_censored",
+        "s.mean_wait_days", "s.max_wait_days",
+    )

@@ -211,6 +211,27 @@ SELECT combination, cell_id, lat, lon, CAST(month(start) AS INTEGER) AS month, C
 FROM runs GROUP BY ALL
 """
 
+WAITING_ON_WEATHER_SQL = "WITH " + DAYS_CTE + """,
+st AS (SELECT combination, cell_id, lat, lon, date,
+              CASE WHEN sum(CAST(suitable AS INTEGER)) OVER s3 = 3 THEN date END AS st3,
+              CASE WHEN sum(CAST(suitable AS INTEGER)) OVER s5 = 5 THEN date END AS st5,
+              CASE WHEN sum(CAST(suitable AS INTEGER)) OVER s7 = 7 THEN date END AS st7
+       FROM cdays
+       WINDOW s3 AS (PARTITION BY combination, cell_id ORDER BY date ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING),
+              s5 AS (PARTITION BY combination, cell_id ORDER BY date ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING),
+              s7 AS (PARTITION BY combination, cell_id ORDER BY date ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)),
+wt AS (SELECT combination, cell_id, lat, lon, date,
+              min(st3) OVER f - date AS w3, min(st5) OVER f - date AS w5, min(st7) OVER f - date AS w7
+       FROM st WINDOW f AS (PARTITION BY combination, cell_id ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+lw AS (SELECT combination, cell_id, lat, lon, date, 3 AS window_days, w3 AS wait FROM wt
+       UNION ALL SELECT combination, cell_id, lat, lon, date, 5, w5 FROM wt
+       UNION ALL SELECT combination, cell_id, lat, lon, date, 7, w7 FROM wt)
+SELECT combination, cell_id, lat, lon, CAST(month(date) AS INTEGER) AS month, window_days, count(*) AS n_days,
+       count(*) FILTER (WHERE wait IS NULL) AS n_censored, avg(wait) AS mean_wait_days,
+       CAST(max(wait) AS INTEGER) AS max_wait_days
+FROM lw GROUP BY ALL
+"""
+
 CENTERED_ROLLING_MEAN_SQL = "WITH " + LOADED_CTE + """,
 s AS (SELECT cell_id, lat, lon, date, exceed_count FROM loaded WHERE criterion = '10ws_exceed18')
 SELECT cell_id, lat, lon, date, exceed_count,
@@ -552,6 +573,7 @@ def all_queries() -> dict[str, str]:
         "window_flags": WINDOW_FLAGS_SQL,
         "centered_rolling_mean": CENTERED_ROLLING_MEAN_SQL,
         "workable_run_lengths": WORKABLE_RUN_LENGTHS_SQL,
+        "waiting_on_weather": WAITING_ON_WEATHER_SQL,
         "criterion_monthly_climatology": CRITERION_MONTHLY_CLIMATOLOGY_SQL,
         "annual_exceedance_totals": ANNUAL_EXCEEDANCE_TOTALS_SQL,
         "period_comparison": PERIOD_COMPARISON_SQL,

@@ -184,6 +184,11 @@ def workable_run_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.run_length_distribution(_days(spark, data_dir))
 
 
+def waiting_on_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days to wait from each day until a 3-, 5- or 7-day workable run
+    starts, summarised per combination, cell and month."""
+    return windows.waiting_on_weather(_days(spark, data_dir))
+
 def centered_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred 3-day mean of hours above 18 m/s at 10 m per cell."""
     series = _loaded(spark, data_dir).where(F.col("criterion") == "10ws_exceed18")

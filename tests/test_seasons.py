@@ -1,9 +1,9 @@
-"""Ice seasons and the window season calendar on small hand-built series."""
+"""Ice seasons, the window season calendar and waiting on weather on small hand-built series."""
 
 import datetime as dt
 import random
 
-from seastate.operators import rules, seasons, suitability
+from seastate.operators import rules, seasons, suitability, windows
 
 D = dt.date
 EXC = "criterion string, variable string, threshold double, cell_id long, lat double, lon double, date date, exceed_count long"
@@ -81,3 +81,46 @@ def test_window_season_calendar_without_likely_days(spark):
     )
     g = seasons.window_season_calendar(suitability.combine_criteria(ex, r)).collect()[0]
     assert (g.n_calendar_days, g.n_likely_days, g.first_day, g.last_day) == (20, 0, None, None)
+
+
+def _brute_waits(dates, ok, w):
+    starts = [i + w <= len(dates) and all(ok[i:i + w]) for i in range(len(dates))]
+    waits = []
+    for i, d in enumerate(dates):
+        nxt = next((dates[j] for j in range(i, len(dates)) if starts[j]), None)
+        waits.append(None if nxt is None else (nxt - d).days)
+    out = {}
+    for d, x in zip(dates, waits):
+        out.setdefault(d.month, []).append(x)
+    return {
+        m: (len(v), sum(x is None for x in v),
+            (sum(x for x in v if x is not None) / len(known)) if (known := [x for x in v if x is not None]) else None,
+            max(known) if known else None)
+        for m, v in out.items()
+    }
+
+
+def test_waiting_on_weather_matches_a_plain_scan(spark):
+    rng = random.Random(11)
+    dates, ok = [], []
+    d = D(2001, 1, 1)
+    while d < D(2002, 3, 1):
+        if d not in (D(2001, 6, 3), D(2001, 6, 4)):  # missing dates, bridged
+            dates.append(d)
+            ok.append(rng.random() < (0.8 if 4 <= d.month <= 9 else 0.35) and d < D(2002, 2, 20))
+        d += dt.timedelta(days=1)
+    ex = spark.createDataFrame(
+        [("10ws_exceed10", "10ws", 10.0, 5, 60.0, 5.0, x, 0 if s else 4) for x, s in zip(dates, ok)], EXC
+    )
+    r = rules.normalize_rules(
+        spark.createDataFrame([("calm", "10ws", "10", None)], "combination string, variable string, limit string, allowed_hours int")
+    )
+    got = windows.waiting_on_weather(suitability.combine_criteria(ex, r)).collect()
+    for w in (3, 5, 7):
+        want = _brute_waits(dates, ok, w)
+        rows = {g.month: g for g in got if g.window_days == w}
+        assert set(rows) == set(want)
+        for m, (n, cens, mean, mx) in want.items():
+            g = rows[m]
+            assert (g.n_days, g.n_censored, g.max_wait_days) == (n, cens, mx)
+            assert (g.mean_wait_days is None and mean is None) or abs(g.mean_wait_days - mean) < 1e-9
