@@ -104,53 +104,41 @@ def products_from_summary(
 ) -> DataFrame:
     """The three statistics as one long table ``statistic, combination,
     cell_id, lat, lon, month, window_days, quantile, fraction``; unused
-    ``window_days`` or ``quantile`` is NULL."""
+    ``window_days`` or ``quantile`` is NULL.
+
+    One aggregation per combination, cell and month computes the pooled
+    counts, the window counts and the quantiles of the yearly shares side by
+    side, and its rows are unpivoted last. The summary is therefore read
+    once, whichever statistics a consumer keeps.
+    """
     keys = ["combination", *CELL, "month"]
-    parts = []
-    pooled = summary.groupBy(*keys).agg(
+    qs = [float(q) for q in quantiles]
+    aggs = [
         F.sum("n_days").alias("n_days"),
         F.sum("n_suitable").alias("n_suitable"),
         *[F.sum(flag_column(w)).alias(flag_column(w)) for w in windows],
-    )
-    if "windows" in statistics:
-        stack = F.explode(
-            F.array(
-                *[F.struct(F.lit(w).alias("window_days"), _share(flag_column(w), "n_days").alias("fraction")) for w in windows]
-            )
-        ).alias("s")
-        parts.append(
-            pooled.select(*keys, stack).select(
-                F.lit("windows").alias("statistic"), *keys, "s.window_days", F.lit(None).cast("double").alias("quantile"), "s.fraction"
-            )
+    ]
+    if "extremes" in statistics:
+        aggs.append(F.percentile(_share("n_suitable", "n_days"), qs).alias("yearly_quantiles"))
+    pooled = summary.groupBy(*keys).agg(*aggs)
+
+    def item(statistic: str, window_days, quantile, fraction: Column) -> Column:
+        return F.struct(
+            F.lit(statistic).alias("statistic"),
+            F.lit(window_days).cast("int").alias("window_days"),
+            F.lit(quantile).cast("double").alias("quantile"),
+            fraction.cast("double").alias("fraction"),
         )
+
+    items = []
+    if "windows" in statistics:
+        items += [item("windows", w, None, _share(flag_column(w), "n_days")) for w in windows]
     if "mean" in statistics:
-        parts.append(
-            pooled.select(
-                F.lit("mean").alias("statistic"),
-                *keys,
-                F.lit(None).cast("int").alias("window_days"),
-                F.lit(None).cast("double").alias("quantile"),
-                _share("n_suitable", "n_days").alias("fraction"),
-            )
-        )
+        items.append(item("mean", None, None, _share("n_suitable", "n_days")))
     if "extremes" in statistics:
-        yearly = summary.select(
-            "combination", *CELL, "year", "month", _share("n_suitable", "n_days").alias("fraction")
-        )
-        ext = extreme_climatology(yearly, quantiles)
-        parts.append(
-            ext.select(
-                F.lit("extremes").alias("statistic"),
-                *keys,
-                F.lit(None).cast("int").alias("window_days"),
-                "quantile",
-                "fraction",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*PRODUCT_COLUMNS)
+        items += [item("extremes", None, q, F.element_at("yearly_quantiles", i + 1)) for i, q in enumerate(qs)]
+    out = pooled.select(*keys, F.explode(F.array(*items)).alias("p"))
+    return out.select("p.statistic", *keys, "p.window_days", "p.quantile", "p.fraction").select(*PRODUCT_COLUMNS)
 
 
 def select_slice(products: DataFrame, statistic: str, month: int | None = None, window_days: int | None = None,
