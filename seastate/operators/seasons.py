@@ -41,16 +41,17 @@ def ice_seasons(
     A day listed more than once counts once; it is over the limit when any
     of its known flags is. Runs are split at the season boundary.
 
-    The rows are hash-partitioned once by (criterion, cell, season); the
-    de-duplication, the running count along each season's days and both
-    aggregations key on a superset of that, so nothing shuffles again. A
-    group holds at most one season of one cell's days.
+    Repeated days collapse in a partial aggregation before the first
+    shuffle, so no repeated key moves as a hot group. The running count
+    along each season's days then shuffles the de-duplicated rows by
+    (criterion, cell, season), a group of at most 366 rows, and both
+    aggregations reuse that partitioning.
     """
     keys = ["criterion", "cell_id", "season"]
     rows = exceedance.where(F.col("variable").isin(list(variables))).select(
         "criterion", *CELL, "date", "exceed_count", season_of("date", start_month).alias("season")
     )
-    per_day = rows.repartition(*keys).groupBy(*keys, "lat", "lon", "date").agg(
+    per_day = rows.groupBy(*keys, "lat", "lon", "date").agg(
         F.max("exceed_count").alias("exceed_count")
     )
     ice = F.coalesce(F.col("exceed_count") >= 1, F.lit(False))
