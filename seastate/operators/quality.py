@@ -3,7 +3,7 @@ reissued deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import nan_to_null
@@ -95,20 +95,25 @@ def latest_delivery_samples(samples: DataFrame) -> DataFrame:
     file, arriving at its earliest ``received_at``; ties to the largest
     file), then one row per sample key with its largest non-missing value.
 
-    Rows are hash-partitioned once by variable, cell and month: both window
-    steps and the final grouping reuse that layout, and a densely sampled
-    cell still spreads over its months.
+    The file choice is a small aggregate: per file and variable-cell-month
+    its first arrival (partially aggregated before it moves), then the
+    latest file per variable-cell-month. It is joined back on its keys
+    without a hint, so Spark broadcasts it when its measured size is small
+    and otherwise sort-merge joins, splitting a cell-month that holds a
+    large share of the rows (adaptive skew handling). The final grouping is
+    keyed on the sample time, so a densely sampled cell spreads over its
+    samples instead of forming one group.
     """
-    keyed = samples.withColumn("ym", F.date_trunc("month", F.col("ts"))).repartition("variable", "cell_id", "ym")
-    group = Window.partitionBy("variable", "cell_id", "ym")
-    per_file = Window.partitionBy("variable", "cell_id", "ym", "source_file")
-    ranked = keyed.withColumn("arrival", F.min("received_at").over(per_file)).withColumn(
-        "pick", F.max(F.struct("arrival", "source_file")).over(group)
-    )
-    kept = ranked.where(F.col("source_file") == F.col("pick.source_file"))
-    return kept.groupBy("variable", "cell_id", "ym", "ts").agg(
+    keyed = samples.withColumn("ym", F.date_trunc("month", F.col("ts")))
+    files = keyed.groupBy("variable", "cell_id", "ym", "source_file").agg(F.min("received_at").alias("arrival"))
+    pick = files.groupBy("variable", "cell_id", "ym").agg(F.max(F.struct("arrival", "source_file")).alias("pick"))
+    chosen = pick.select("variable", "cell_id", "ym", F.col("pick.source_file").alias("source_file"))
+    kept = keyed.join(chosen, ["variable", "cell_id", "ym", "source_file"], "left_semi")
+    # Every kept row of a variable-cell-month carries the chosen file, so
+    # grouping by it as well changes no group and keeps the aggregation
+    # buffers fixed-width (a hash aggregate rather than a sort).
+    return kept.groupBy("variable", "cell_id", "ym", "source_file", "ts").agg(
         F.first("lat").alias("lat"),
         F.first("lon").alias("lon"),
         F.max(nan_to_null(F.col("value"))).alias("value"),
-        F.first("source_file").alias("source_file"),
     ).select("variable", "cell_id", "lat", "lon", "ts", "value", "source_file")
