@@ -108,3 +108,30 @@ def window_season_calendar(days: DataFrame, window_days: int = 5, level: float =
         "combination", *CELL, F.lit(window_days).alias("window_days"), F.lit(float(level)).alias("level"),
         "n_calendar_days", "n_likely_days", "first_day", "last_day",
     )
+
+
+def exceedance_episodes(exceedance: DataFrame, min_count: int = 1) -> DataFrame:
+    """Persistence of conditions over a limit: per criterion, cell and
+    calendar month of an episode's first day, ``n_episodes``, ``n_days``
+    over the limit, ``mean_days`` and ``max_days`` per episode.
+
+    An episode is a run of consecutive calendar days whose count reaches
+    ``min_count`` (hours over a wind limit, or the daily ice flag); a day
+    without a row or with a missing count ends it. Only days over the limit
+    are kept before the single shuffle by (criterion, cell); the run number
+    along each series and both aggregations reuse that partitioning. Under
+    the store's layout a series holds at most one row per day.
+    """
+    over = exceedance.where(F.col("exceed_count") >= min_count).select("criterion", *CELL, "date")
+    series = Window.partitionBy("criterion", "cell_id").orderBy("date")
+    # Consecutive days share one value of (day number - position among over days).
+    run = F.unix_date("date") - F.row_number().over(series)
+    episodes = over.withColumn("run", run).groupBy("criterion", *CELL, "run").agg(
+        F.min("date").alias("start"), F.count(F.lit(1)).alias("days")
+    )
+    return episodes.groupBy("criterion", *CELL, F.month("start").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.sum("days").alias("n_days"),
+        F.avg("days").cast("double").alias("mean_days"),
+        F.max("days").alias("max_days"),
+    )

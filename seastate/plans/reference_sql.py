@@ -293,6 +293,17 @@ FROM iday d LEFT JOIN longest l ON d.criterion = l.criterion AND d.cell_id = l.c
 GROUP BY d.criterion, d.cell_id, d.season
 """
 
+EXCEEDANCE_EPISODES_SQL = "WITH " + LOADED_CTE + """,
+o AS (SELECT criterion, cell_id, lat, lon, date,
+             (date - DATE '1970-01-01') - row_number() OVER (PARTITION BY criterion, cell_id ORDER BY date) AS run
+      FROM loaded WHERE exceed_count >= 1),
+e AS (SELECT criterion, cell_id, any_value(lat) AS lat, any_value(lon) AS lon, min(date) AS start, count(*) AS days
+      FROM o GROUP BY criterion, cell_id, run)
+SELECT criterion, cell_id, lat, lon, CAST(month(start) AS INTEGER) AS month, count(*) AS n_episodes,
+       sum(days) AS n_days, avg(days) AS mean_days, max(days) AS max_days
+FROM e GROUP BY ALL
+"""
+
 SEASON_WINDOW_CALENDAR_SQL = "WITH " + FLAGS_CTE + """,
 cal AS (SELECT combination, cell_id, lat, lon, strftime(date, '%m-%d') AS calendar_day, avg(f5) AS p FROM wf GROUP BY ALL)
 SELECT combination, cell_id, lat, lon, 5 AS window_days, 0.5::DOUBLE AS level, count(*) AS n_calendar_days,
@@ -581,6 +592,7 @@ def all_queries() -> dict[str, str]:
         "criterion_catalog": CRITERION_CATALOG_SQL,
         "ice_season_length": ICE_SEASON_LENGTH_SQL,
         "season_window_calendar": SEASON_WINDOW_CALENDAR_SQL,
+        "exceedance_episodes": EXCEEDANCE_EPISODES_SQL,
         "climatology_job": CLIMATOLOGY_PRODUCTS_SQL,
         "raw_to_products_job": RAW_PRODUCTS_SQL,
         "write_products": WRITE_PRODUCTS_SQL,

@@ -246,6 +246,13 @@ def season_window_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.window_season_calendar(_days(spark, data_dir), window_days=5, level=0.5)
 
 
+def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of consecutive days over each limit (storms, high wind, ice)
+    per criterion, cell and starting month: count and mean and longest
+    length."""
+    return seasons.exceedance_episodes(_loaded(spark, data_dir))
+
+
 # Products -----------------------------------------------------------------
 
 

@@ -1,4 +1,5 @@
-"""Ice seasons, the window season calendar and waiting on weather on small hand-built series."""
+"""Ice seasons, the window season calendar, waiting on weather and exceedance episodes on small
+hand-built series."""
 
 import datetime as dt
 import random
@@ -124,3 +125,43 @@ def test_waiting_on_weather_matches_a_plain_scan(spark):
             g = rows[m]
             assert (g.n_days, g.n_censored, g.max_wait_days) == (n, cens, mx)
             assert (g.mean_wait_days is None and mean is None) or abs(g.mean_wait_days - mean) < 1e-9
+
+
+def _brute_episodes(days):
+    """days: {date: count or None}, one criterion and cell."""
+    out, run = {}, []
+    d = min(days)
+    end = max(days) + dt.timedelta(days=1)
+    while d <= end:
+        c = days.get(d)
+        if c is not None and c >= 1:
+            run.append(d)
+        elif run:
+            out.setdefault(run[0].month, []).append(len(run))
+            run = []
+        d += dt.timedelta(days=1)
+    return {m: (len(v), sum(v), sum(v) / len(v), max(v)) for m, v in out.items()}
+
+
+def test_exceedance_episodes_match_a_plain_scan(spark):
+    rng = random.Random(3)
+    days = {}
+    d = D(2001, 1, 1)
+    while d < D(2001, 7, 1):
+        if d != D(2001, 3, 10):  # no row that day: an episode ends
+            r = rng.random()
+            days[d] = None if r < 0.05 else (rng.randint(1, 24) if r < 0.45 else 0)
+        d += dt.timedelta(days=1)
+    days[D(2001, 1, 31)], days[D(2001, 2, 1)], days[D(2001, 2, 2)] = 5, 6, 7  # an episode across a month end
+    days[D(2001, 2, 3)] = 0
+    rows = [("10ws_exceed21", "10ws", 21.0, 9, 61.0, 19.0, x, c) for x, c in days.items()]
+    rows += [("10ws_exceed18", "10ws", 18.0, 9, 61.0, 19.0, D(2001, 1, 1), 3)]  # another criterion, its own series
+    got = {(g.criterion, g.month): g for g in seasons.exceedance_episodes(spark.createDataFrame(rows, EXC)).collect()}
+    want = _brute_episodes(days)
+    assert {m for c, m in got if c == "10ws_exceed21"} == set(want)
+    for m, (n, total, mean, mx) in want.items():
+        g = got[("10ws_exceed21", m)]
+        assert (g.n_episodes, g.n_days, g.max_days) == (n, total, mx)
+        assert abs(g.mean_days - mean) < 1e-9
+    g = got[("10ws_exceed18", 1)]
+    assert (g.n_episodes, g.n_days, g.max_days) == (1, 1, 1)
