@@ -40,3 +40,18 @@ def test_partition_count_does_not_matter(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
     assert all(0 <= r[-1] <= 1 for r in results[0])
+
+
+def test_longer_windows_are_never_less_censored(spark, data_root):
+    """A run of 7 workable days holds a run of 3 starting the same day, so a
+    day with no later 3-day run has no later 7-day run either."""
+    data_dir = os.path.join(data_root, "odd")
+    by = {}
+    for r in reports.waiting_on_weather(spark, data_dir).collect():
+        by.setdefault((r.combination, r.cell_id, r.month), {})[r.window_days] = r
+    for rows in by.values():
+        lengths = sorted(rows)
+        censored = [rows[w].n_censored for w in lengths]
+        assert censored == sorted(censored)
+        assert all(rows[w].n_censored <= rows[w].n_days for w in lengths)
+        assert all(rows[w].mean_wait_days is None or rows[w].mean_wait_days >= 0 for w in lengths)
