@@ -1,11 +1,11 @@
-"""Column functions whose work runs in Python on Arrow batches."""
+"""Column functions that run in Python on Arrow batches, and a checked broadcast."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -30,3 +30,9 @@ def text_udf(fields: dict[str, pa.DataType], prepare: Callable[[], Callable[[Ite
     work.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     udf = F.arrow_udf(work, from_arrow_type(kind))
     return lambda text: udf(text.cast("binary"))
+
+
+def sent_if_small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Have every executor get all of ``rows`` for a join, if they are counted to be
+    ``most`` or fewer; beyond that Spark chooses how to join."""
+    return F.broadcast(rows) if rows.count() <= most else rows

@@ -157,8 +157,10 @@ def mixed_texts(mix: DataFrame) -> DataFrame:
     """The mix itself: a row for each whole copy of a document, and one with the
     pieces it takes besides, each on its own line. ``mix`` is the result of
     ``mix_sources``; ``copy`` numbers a document's rows from 0."""
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    words = F.when(F.size("pieces") > 0, F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    # Words are split off before the rows multiply, so once for each document.
+    rows = mix.withColumn("_words", words).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies").cast("int"))))
     cut = F.transform("pieces", lambda p: F.array_join(F.slice(F.col("_words"), (p["first"] + 1).cast("int"), p["length"].cast("int")), " "))
-    rest = mix.where(F.size("pieces") > 0).withColumn("_words", words).select("doc_id", F.array_join(cut, "\n").alias("text"), "source", F.col("copies").cast("int").alias("copy"))
-    whole = mix.where("copies > 0 and size > 0").select("doc_id", "text", "source", F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1)).alias("copy"))
-    return whole.unionByName(rest)
+    whole = F.col("copy") < F.col("copies")
+    text = F.when(whole, F.col("text")).otherwise(F.array_join(cut, "\n")).alias("text")
+    return rows.where("size > 0").where(whole | (F.size("pieces") > 0)).select("doc_id", text, "source", "copy")
