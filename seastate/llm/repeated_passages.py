@@ -115,10 +115,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     null, shorter texts never change, and rows without an id aren't compared.
     Repeated rows are one document. Other columns are ignored.
     """
-    own = docs.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("tie"), F.col("text").cast("binary").alias("text"))
-    named = own.where("doc is not null and text is not null")
+    own = docs.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("doc_id", "text").alias("tie"), F.col("text").cast("binary").alias("text"))
+    named = own.where("doc is not null")
+    dealt = own.repartition("tie")  # read twice, for the passages and for the result
     seeds = _shared(named.mapInArrow(_anchor_rows(window), "doc long, tie long, anchor long"), "anchor")
-    seeds = seeds.groupBy("doc", "tie").agg(F.collect_set("anchor").alias("seeds"))
-    passages = named.join(seeds, ["doc", "tie"]).mapInArrow(_passage_rows(window), "doc long, tie long, start int, passage long")
-    found = _shared(passages, "passage").where("doc > first").groupBy("doc", "tie").agg(F.collect_list("start").alias("found"))
-    return own.join(found, ["doc", "tie"], "left").select("doc", "text", "found").mapInArrow(_cut_rows(window), "doc_id long, text string, n_words long, n_removed long")
+    seeds = seeds.groupBy("tie").agg(F.collect_set("anchor").alias("seeds"))
+    passages = dealt.join(seeds, "tie").mapInArrow(_passage_rows(window), "doc long, tie long, start int, passage long")
+    found = _shared(passages, "passage").where("doc > first").groupBy("tie").agg(F.collect_list("start").alias("found"))
+    return dealt.join(found, "tie", "left").select("doc", "text", "found").mapInArrow(_cut_rows(window), "doc_id long, text string, n_words long, n_removed long")
