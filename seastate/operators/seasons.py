@@ -87,13 +87,15 @@ def window_season_calendar(days: DataFrame, window_days: int = 5, level: float =
     and last of them; ``n_calendar_days`` counts the calendar days seen.
 
     The likelihood of a calendar day is the share of its occurrences (one
-    per year with that day) at the centre of a fully workable window of
-    ``window_days`` rows, frames as in the weather windows. The combination
+    per year with that day) that are the first of ``window_days`` rows which are
+    all workable, so work can start on them. The combination
     days come partitioned by cell, and both aggregations key on a superset
     of ``cell_id``, so the calendar adds no shuffle.
     """
     flag = flag_column(window_days)
-    flagged = with_window_flags(days, windows=(window_days,))
+    series = Window.partitionBy("combination", "cell_id").orderBy("date")
+    # Flags mark a window's centre, which lies half a window after its first day.
+    flagged = with_window_flags(days, windows=(window_days,)).withColumn(flag, F.lead(flag, window_days // 2, 0).over(series))
     per_day = flagged.groupBy("combination", *CELL, F.date_format("date", "MM-dd").alias("calendar_day")).agg(
         F.avg(flag).alias("likelihood")
     )

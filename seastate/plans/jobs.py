@@ -54,9 +54,13 @@ def exceedance_job(
     return store.read_exceedance(spark, store_path)
 
 
-def _completed(spark: SparkSession, progress_path: str) -> set[int]:
+PROGRESS = [("year", "int"), ("limits", "string")]
+
+
+def _completed(spark: SparkSession, progress_path: str, limits: str) -> set[int]:
+    """Years whose last recorded write counted exactly these limits."""
     try:
-        return {r.batch for r in spark.read.parquet(progress_path).select("batch").distinct().collect()}
+        return {r.year for r in spark.read.parquet(progress_path).where(F.col("limits") == limits).collect()}
     except AnalysisException:
         return set()
 
@@ -70,22 +74,19 @@ def resumable_exceedance_job(
     first_year: int = config.FIRST_YEAR,
     last_year: int = config.LAST_YEAR,
 ) -> DataFrame:
-    """The exceedance job written one year at a time. A year is recorded as
-    done only after its write commits, so a restart after a stop skips the
-    finished years and redoes at most the interrupted one. The remaining
-    years are counted in one pass over the raw tables and checkpointed, so
-    the per-year writes do not rescan them."""
+    """The exceedance job, one year at a time. Each year is read through its
+    time range, counted, written and only then recorded with its limits. A
+    restart after a stop therefore reads and counts the unfinished years only,
+    and a changed set of limits recounts every year."""
     progress = f"{store_path}/_progress"
-    done = _completed(spark, progress)
-    todo = [y for y in range(first_year, last_year + 1) if y not in done]
-    if todo:
-        in_range = delivery.period_filter("ts", todo[0], todo[-1])
-        daily = exceedance.raw_exceedance(drop_auxiliary(wind).where(in_range), ice.where(in_range), limits)
-        # Laid out for the store once, so the yearly writes below only filter.
-        daily = cut_lineage(store.store_layout(daily.where(F.year("date").isin(todo))))
-        for year in todo:
-            store.write_partitioned(daily.where(F.col("year") == year), store_path, ["variable", "year", "month"])
-            literal_rows(spark, [("batch", "int")], [(year,)]).write.mode("append").parquet(progress)
+    counted = ", ".join(sorted(f"{r.variable}>{r.threshold}" for r in limits.select("variable", "threshold").distinct().collect()))
+    done = _completed(spark, progress, counted)
+    for year in range(first_year, last_year + 1):
+        if year in done:
+            continue
+        in_year = delivery.period_filter("ts", year, year)
+        store.write_exceedance(exceedance.raw_exceedance(drop_auxiliary(wind).where(in_year), ice.where(in_year), limits), store_path)
+        literal_rows(spark, PROGRESS, [(year, counted)]).write.mode("overwrite").parquet(f"{progress}/batch={year}")
     return store.read_exceedance(spark, store_path).where(
         F.year("date").between(first_year, last_year)
     )
@@ -212,19 +213,20 @@ def exceedance_upsert_job(
 
 def merge_samples(spark: SparkSession, all_rows: DataFrame, new_rows: DataFrame, limits: DataFrame, store_path: str) -> DataFrame:
     """Recount the days touched by ``new_rows`` from ``all_rows`` and replace
-    them in the store, rewriting only the touched months."""
+    them in the store. Only the touched months are read, from the raw rows as
+    from the store, and rewritten."""
     day = ["variable", "cell_id", "date"]
-    touched = new_rows.select("variable", "cell_id", F.to_date("ts").alias("date")).distinct()
-    rows = all_rows.withColumn("date", F.to_date("ts")).join(touched, day, "left_semi").drop("date")
+    touched = cut_lineage(new_rows.select("variable", "cell_id", F.to_date("ts").alias("date")).distinct())
+    # A calendar-sized list.
+    months = [tuple(r) for r in touched.select(F.year("date"), F.month("date")).distinct().collect()]
+    if not months:
+        return store.read_exceedance(spark, store_path)
+    first, last = touched.agg(F.min("date"), F.max("date")).first()
+    in_range = F.col("ts").between(F.lit(str(first)).cast("timestamp_ntz"), F.lit(f"{last} 23:59:59.999999").cast("timestamp_ntz"))
+    near = all_rows.where(in_range & store.in_months(F.year("ts"), F.month("ts"), months))
+    rows = near.withColumn("date", F.to_date("ts")).join(touched, day, "left_semi").drop("date")
     recount = exceedance.daily_exceedance(rows, limits)
-    months = touched.select("variable", F.year("date").alias("y"), F.month("date").alias("m")).distinct()
-    old = store.read_exceedance(spark, store_path)
-    old_months = old.join(
-        months,
-        (old.variable == months.variable) & (F.year(old.date) == months.y) & (F.month(old.date) == months.m),
-        "left_semi",
-    )
-    kept = old_months.join(touched, day, "left_anti")
+    kept = store.read_exceedance(spark, store_path, months).join(touched, day, "left_anti")
     # The merged months are materialised in the checkpoint folder before the
     # store's partitions are replaced, since they are read from the store.
     merged = cut_lineage(kept.unionByName(recount))

@@ -305,7 +305,8 @@ FROM e GROUP BY ALL
 """
 
 SEASON_WINDOW_CALENDAR_SQL = "WITH " + FLAGS_CTE + """,
-cal AS (SELECT combination, cell_id, lat, lon, strftime(date, '%m-%d') AS calendar_day, avg(f5) AS p FROM wf GROUP BY ALL)
+starts AS (SELECT *, lead(f5, 2, 0) OVER (PARTITION BY combination, cell_id ORDER BY date) AS starts FROM wf),
+cal AS (SELECT combination, cell_id, lat, lon, strftime(date, '%m-%d') AS calendar_day, avg(starts) AS p FROM starts GROUP BY ALL)
 SELECT combination, cell_id, lat, lon, 5 AS window_days, 0.5::DOUBLE AS level, count(*) AS n_calendar_days,
        count(*) FILTER (WHERE p >= 0.5) AS n_likely_days,
        min(calendar_day) FILTER (WHERE p >= 0.5) AS first_day, max(calendar_day) FILTER (WHERE p >= 0.5) AS last_day

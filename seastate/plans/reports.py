@@ -94,8 +94,11 @@ def first_file_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered store as a tidy table of named criteria."""
-    table, _missing = jobs.delivery_load_job(spark, _t(spark, data_dir, "exceed_delivery"), _limits(spark))
+    """The delivered store as a tidy table of named criteria. The
+    variable-months without a file are written beside it, to
+    ``missing_months``."""
+    table, missing = jobs.delivery_load_job(spark, _t(spark, data_dir, "exceed_delivery"), _limits(spark))
+    missing.write.parquet(f"{work_dir(spark, 'delivery')}/missing_months")
     return table
 
 
@@ -273,10 +276,14 @@ def write_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved products of the period reopened for reports."""
+    """Saved products of the period reopened for reports. Requested products
+    that do not exist are written beside them, to ``missing_products``."""
     out = work_dir(spark, "products")
-    paths = jobs.climatology_job(spark, _loaded(spark, data_dir), _rules(spark, data_dir), out, PERIOD)
-    products, _ = jobs.read_products(spark, paths, PERIOD)
+    rules = _rules(spark, data_dir)
+    paths = jobs.climatology_job(spark, _loaded(spark, data_dir), rules, out, PERIOD)
+    combinations = sorted(r.combination for r in rules.select("combination").distinct().collect())
+    products, missing = jobs.read_products(spark, paths, PERIOD, combinations)
+    missing.write.parquet(f"{out}/missing_products")
     return products
 
 
@@ -386,8 +393,9 @@ def area_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile table written for reports and read back."""
     path = f"{work_dir(spark, 'profiles')}/area_profile"
-    area_profile_table(spark, data_dir).write.mode("overwrite").partitionBy("area").parquet(path)
-    return spark.read.parquet(path).select("area", "title", "combination", "month", "mean", "q05", "q50", "q95")
+    table = area_profile_table(spark, data_dir)
+    table.hint("rebalance", "area").write.mode("overwrite").partitionBy("area").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select("area", "title", "combination", "month", "mean", "q05", "q50", "q95")
 
 
 def area_window_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,7 +462,8 @@ def classify_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def isoline_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where window likelihood crosses 0.5 between neighbouring cells."""
     cells = _model_cells(spark, data_dir)
-    w = _products(spark, data_dir).where(F.col("statistic") == "windows")
+    # The statistic is small next to the store and read once for each side of the join.
+    w = cut_lineage(_products(spark, data_dir).where(F.col("statistic") == "windows"))
     return grid.isoline_crossings(w, grid.axis_table(cells, "lat"), grid.axis_table(cells, "lon"))
 
 
@@ -467,9 +476,10 @@ def map_layers_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map table per combination, written for reports and read back."""
     path = f"{work_dir(spark, 'maps')}/map_layers"
-    map_layers_table(spark, data_dir).write.mode("overwrite").partitionBy("combination").parquet(path)
+    table = map_layers_table(spark, data_dir)
+    table.hint("rebalance", "combination").write.mode("overwrite").partitionBy("combination").parquet(path)
     cols = ["combination", "cell_id", "month", "lat_lo", "lat_hi", "lon_lo", "lon_hi", "fraction", "class", "ww3", "ww5", "ww7"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(table.schema).parquet(path).select(*cols)
 
 
 # Data quality ---------------------------------------------------------------

@@ -101,6 +101,20 @@ EXCEEDANCE = _schema(
     ("exceed_count", LongType()),
 )
 
+#: Saved monthly statistics. Names such as ``010`` stay text when read back.
+PRODUCTS = _schema(
+    ("statistic", StringType()),
+    ("combination", StringType()),
+    ("cell_id", LongType()),
+    ("lat", DoubleType()),
+    ("lon", DoubleType()),
+    ("month", IntegerType()),
+    ("window_days", IntegerType()),
+    ("quantile", DoubleType()),
+    ("fraction", DoubleType()),
+    ("period", StringType()),
+)
+
 TABLES: dict[str, StructType] = {
     "wind_samples": WIND_SAMPLES,
     "ice_daily": ICE_DAILY,

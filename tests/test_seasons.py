@@ -39,11 +39,9 @@ def test_ice_seasons_counts_runs_and_bounds(spark):
 
 
 def _brute_calendar(dates, ok, w, level):
-    half_before, half_after = w // 2, (w - 1) // 2
     by_day = {}
     for i, d in enumerate(dates):
-        lo, hi = i - half_before, i + half_after
-        flag = lo >= 0 and hi < len(dates) and all(ok[lo:hi + 1])
+        flag = i + w <= len(dates) and all(ok[i:i + w])
         by_day.setdefault(d.strftime("%m-%d"), []).append(1 if flag else 0)
     likely = sorted(k for k, v in by_day.items() if sum(v) / len(v) >= level)
     return len(by_day), len(likely), (likely[0] if likely else None), (likely[-1] if likely else None)
@@ -165,3 +163,14 @@ def test_exceedance_episodes_match_a_plain_scan(spark):
         assert abs(g.mean_days - mean) < 1e-9
     g = got[("10ws_exceed18", 1)]
     assert (g.n_episodes, g.n_days, g.max_days) == (1, 1, 1)
+
+
+def test_window_season_calendar_names_the_first_day(spark):
+    dates = [D(2001, 5, 1) + dt.timedelta(days=i) for i in range(20)]
+    ex = spark.createDataFrame(
+        [("10ws_exceed10", "10ws", 10.0, 5, 60.0, 5.0, x, 0 if 10 <= x.day <= 14 else 12) for x in dates], EXC)
+    r = rules.normalize_rules(
+        spark.createDataFrame([("calm", "10ws", "10", None)], "combination string, variable string, limit string, allowed_hours int")
+    )
+    g = seasons.window_season_calendar(suitability.combine_criteria(ex, r)).collect()[0]
+    assert (g.n_likely_days, g.first_day, g.last_day) == (1, "05-10", "05-10")

@@ -251,6 +251,15 @@ def test_isoline_crossings(spark):
     assert sorted(r.lon for r in got) == [5.5, 7.5] and all(r.axis == "lon" for r in got)
 
 
+def test_isolines_on_a_rounded_grid_of_both_axes(spark):
+    lons = [round(i / 3, 3) for i in range(60)]
+    stat = spark.createDataFrame(
+        [("c", 1, 3, 100 * j + i, 50.0 + j, lon, float((i + j) % 2)) for j in range(3) for i, lon in enumerate(lons)],
+        "combination string, month int, window_days int, cell_id long, lat double, lon double, fraction double")
+    got = grid.isoline_crossings(stat, grid.axis_table(stat, "lat"), grid.axis_table(stat, "lon")).groupBy("axis").count().collect()
+    assert {r.axis: r["count"] for r in got} == {"lon": 3 * 59, "lat": 2 * 60}
+
+
 # Statistics properties --------------------------------------------------------------------
 
 
