@@ -16,6 +16,8 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +51,10 @@ def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_multi_50k.t
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=1)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The encoding of a rank file's content: a Base64 token and its rank a line."""
+    """The encoding of a rank file's content: a Base64 token and its rank a line.
+    It is built once for all tasks of a Python process."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
@@ -96,7 +100,7 @@ def read_turn(words: tiktoken.Encoding, ids: list[int], loss: list[bool]) -> tup
         raise ValueError("a formatted turn starts and ends with its marks")
     body = ids.index(first + 1)
     role, text = words.decode(ids[1:body]), words.decode(ids[body + 1 : -1])
-    learned = words.decode([i for i, counts in zip(ids, loss, strict=True) if counts])
+    learned = words.decode(list(compress(ids, loss)))
     return unescape(role), unescape(text), unescape(learned), len(role) + len(text) + sum(map(len, MARKS))
 
 
