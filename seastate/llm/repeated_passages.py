@@ -99,10 +99,10 @@ def _cut_rows(window: int):
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in several documents, with the smallest id that
-    has it as ``first``. The rows are dealt out once, for the count and the join."""
-    dealt = rows.repartition(key)
-    several = dealt.groupBy(key).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return dealt.join(several.drop("last"), key)
+    has it as ``first``. Keys are counted before they are shuffled, and the join is
+    left to Spark, which splits a partition that a very common key makes large."""
+    several = rows.groupBy(key).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return rows.join(several.drop("last"), key)
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
