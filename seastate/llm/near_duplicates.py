@@ -82,12 +82,27 @@ def part_keys(hashes: np.ndarray, percent: int) -> Iterator[np.ndarray]:
         yield keys if parts - np.count_nonzero(values) > spare else keys[values != 0]
 
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """SKETCH_BITS bits in numbers of 64, one flipped for every shingle."""
-    flips = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+def sketch(hashes: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """``bits`` bits in numbers of 64, one flipped for every shingle."""
+    flips = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(hashes: np.ndarray) -> np.ndarray:
+    """A sketch with two to four bits for each shingle, so that those of large sets
+    tell them apart too."""
+    return sketch(hashes, max(SKETCH_BITS, 2 << len(hashes).bit_length()))
+
+
+def flipped(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits in which two sketches of unsigned numbers differ; the wider one is folded
+    to the other's width."""
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+
+
 def _sets(batch: pa.RecordBatch, k: int, column: str = "text") -> Iterator[np.ndarray]:
     return (shingles(words, k) for words in hash_texts((text.as_py() for text in batch[column]), lower=True))
 
@@ -123,8 +138,22 @@ def _keys(k: int, percent: int):
 def _sketches(k: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([sketch(s) for s in _sets(batch, k)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("set", "size", "text")), found], ["set", "size", "text", "sketch"])
+            found = [(sketch(s), wide_sketch(s).tobytes()) for s in _sets(batch, k)]
+            short, wide = pa.array([f[0] for f in found], pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("set", "size", "text")), short, wide], ["set", "size", "text", "sketch", "wide"])
+
+    return work
+
+
+def _close(percent: int):
+    """Of pairs with both wide sketches, those that these can't rule out."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = [[np.frombuffer(w.as_buffer(), np.uint64) for w in batch[c]] for c in ("wide_a", "wide_b")]
+            differ = np.array([flipped(a, b) for a, b in zip(*sketches, strict=True)], np.int64)
+            passed = differ <= most_apart(batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     return work
 
@@ -148,7 +177,7 @@ def _compare(rows: pa.Table, percent: int) -> pa.RecordBatch:
     can't rule out. ``rows`` are sorted by unit. Each is compared with the one that
     follows at distance 1, 2, ..., for all units at a time."""
     unit, side, sets, component, size = (rows[c].to_numpy() for c in ("unit", "side", "set", "component", "size"))
-    sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    sketches = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
     found = [np.empty((0, 2), np.int64)]
     at = np.arange(len(rows))
     for distance in range(1, len(rows)):
@@ -184,10 +213,8 @@ def _compare_units(percent: int):
 def _verify(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough; sketches go first."""
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("set").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("size").alias(f"size_{side}")), side)
-    flips = F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    differ = F.aggregate(flips, F.lit(0), lambda total, n: total + n)
-    pairs = pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+        pairs = pairs.join(texts.select(F.col("set").alias(side), F.col("wide").alias(f"wide_{side}"), F.col("size").alias(f"size_{side}")), side)
+    pairs = pairs.mapInArrow(_close(percent), "a long, b long")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.mapInArrow(_similar(k, percent), "a long, b long")
@@ -246,7 +273,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     wanted = cut_lineage(first.join(groups.select("set").distinct(), "set"))
     texts = named.join(sent_if_small(wanted), ["doc", "tie"]).select("set", "size", "text")
     folder = work_dir(spark, "near-duplicate-texts")
-    texts.mapInArrow(_sketches(k), "set long, size long, text binary, sketch array<long>").write.mode("overwrite").parquet(folder)
+    texts.mapInArrow(_sketches(k), "set long, size long, text binary, sketch array<long>, wide binary").write.mode("overwrite").parquet(folder)
     texts = spark.read.parquet(folder)
 
     links = cut_lineage(_verify(_hub_pairs(groups), texts, k, percent))

@@ -3,6 +3,7 @@ that are made up here."""
 
 import random
 
+import numpy as np
 import pytest
 
 from seastate.llm import near_duplicates, repeated_lines, repeated_passages
@@ -95,3 +96,14 @@ def test_empty_tables(spark):
     assert repeated_lines.drop_repeated_lines(none).count() == 0
     assert repeated_passages.drop_repeated_passages(none).count() == 0
     assert near_duplicates.near_duplicates(none).count() == 0
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for size in (5, 700, 3000):
+        shared = rng.integers(0, 2**64, size, dtype=np.uint64)
+        for more in (1, size // 4, size):
+            larger = np.concatenate([shared, rng.integers(0, 2**64, more, dtype=np.uint64)])
+            wide = [near_duplicates.wide_sketch(s).view(np.uint64) for s in (shared, larger)]
+            assert near_duplicates.flipped(*wide) <= more
+            assert near_duplicates.flipped(*wide[::-1]) == near_duplicates.flipped(*wide)
