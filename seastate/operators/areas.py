@@ -118,3 +118,21 @@ def area_catalog(areas: DataFrame, model_cells: DataFrame, reanalysis_cells: Dat
         F.coalesce("n_model_cells", F.lit(0)).cast("bigint").alias("n_model_cells"),
         F.coalesce("n_reanalysis_cells", F.lit(0)).cast("bigint").alias("n_reanalysis_cells"),
     )
+
+
+def area_days(days: DataFrame, areas: DataFrame, roles: Sequence[str] | None = None) -> DataFrame:
+    """One daily series per area and combination, for work that needs the whole
+    area at once: ``combination, area, date, suitable``.
+
+    An area's cells are those in its box with any combination-day. A date counts
+    when all of them have a combination-day, and it is suitable when all of them
+    are. Cells are counted per day before anything is shuffled by area, so large
+    areas stay cheap.
+    """
+    inside = assign_areas(days, areas, roles)
+    cells = inside.groupBy("combination", "area").agg(F.count_distinct("cell_id").alias("n_cells"))
+    daily = inside.groupBy("combination", "area", "date").agg(
+        F.count(F.lit(1)).alias("n_present"), F.bool_and("suitable").alias("suitable")
+    )
+    joined = daily.join(cells, ["combination", "area"])
+    return joined.where(F.col("n_present") == F.col("n_cells")).select("combination", "area", "date", "suitable")

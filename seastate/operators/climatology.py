@@ -80,12 +80,14 @@ def monthly_summary(
     days: DataFrame,
     windows: Sequence[int] = config.WINDOWS,
     keys: Sequence[str] = ("combination",),
+    place: Sequence[str] = CELL,
 ) -> DataFrame:
-    """Per key, cell, year and month: ``n_days``, ``n_suitable`` and
-    ``flag_<w>`` counts of days centred in a fully suitable window."""
-    flagged = with_window_flags(days, keys=(*keys, "cell_id"), windows=windows) if windows else days
+    """Per key, place, year and month: ``n_days``, ``n_suitable`` and
+    ``flag_<w>`` counts of days centred in a fully suitable window. A place is
+    a grid cell by default; its first column identifies it."""
+    flagged = with_window_flags(days, keys=(*keys, place[0]), windows=windows) if windows else days
     return flagged.groupBy(
-        *keys, *CELL, F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month")
+        *keys, *place, F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("n_days"),
         F.count_if(F.col("suitable")).alias("n_suitable"),
@@ -101,17 +103,19 @@ def products_from_summary(
     windows: Sequence[int] = config.WINDOWS,
     quantiles: Sequence[float] = config.QUANTILES,
     statistics: Sequence[str] = ("windows", "mean", "extremes"),
+    place: Sequence[str] = CELL,
 ) -> DataFrame:
     """The three statistics as one long table ``statistic, combination,
     cell_id, lat, lon, month, window_days, quantile, fraction``; unused
-    ``window_days`` or ``quantile`` is NULL.
+    ``window_days`` or ``quantile`` is NULL. ``place`` names the columns in
+    place of the cell's, as in ``monthly_summary``.
 
     One aggregation per combination, cell and month computes the pooled
     counts, the window counts and the quantiles of the yearly shares side by
     side, and its rows are unpivoted last. The summary is therefore read
     once, whichever statistics a consumer keeps.
     """
-    keys = ["combination", *CELL, "month"]
+    keys = ["combination", *place, "month"]
     qs = [float(q) for q in quantiles]
     aggs = [
         F.sum("n_days").alias("n_days"),
@@ -138,7 +142,7 @@ def products_from_summary(
     if "extremes" in statistics:
         items += [item("extremes", None, q, F.element_at("yearly_quantiles", i + 1)) for i, q in enumerate(qs)]
     out = pooled.select(*keys, F.explode(F.array(*items)).alias("p"))
-    return out.select("p.statistic", *keys, "p.window_days", "p.quantile", "p.fraction").select(*PRODUCT_COLUMNS)
+    return out.select("p.statistic", *keys, "p.window_days", "p.quantile", "p.fraction")
 
 
 def select_slice(products: DataFrame, statistic: str, month: int | None = None, window_days: int | None = None,

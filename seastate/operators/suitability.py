@@ -100,3 +100,27 @@ def combination_coverage(exceedance: DataFrame, rules: DataFrame) -> DataFrame:
         F.count_if(complete & (F.col("has_null") == 1)).alias("n_null"),
         F.count_if(complete & F.col("suitable")).alias("n_suitable"),
     )
+
+
+def limiting_criteria(exceedance: DataFrame, rules: DataFrame) -> DataFrame:
+    """What stops the work: per combination, criterion, cell and month, the
+    combination-days, those on which the criterion fails and those on which no
+    other one does. The last number is what lifting the criterion would gain."""
+    names = rules.select("combination", "variable", "threshold", "criterion", "allowed_hours", "n_criteria")
+    rows = by_cell(exceedance.drop("criterion")).join(F.broadcast(names), ["variable", "threshold"])
+    failed = ~within_tolerance(F.col("exceed_count"), F.col("allowed_hours"))
+    # A day's list is as long as the combination has criteria.
+    per_day = rows.groupBy("combination", "cell_id", "lat", "lon", "date").agg(
+        F.collect_list(F.struct("criterion", failed.alias("failed"))).alias("criteria"),
+        F.count_if(failed).alias("n_failing"),
+        F.first("n_criteria").alias("n_criteria"),
+    )
+    complete = per_day.where(F.size("criteria") == F.col("n_criteria"))
+    each = complete.select(
+        "combination", "cell_id", "lat", "lon", F.month("date").cast("int").alias("month"), "n_failing", F.inline("criteria")
+    )
+    return each.groupBy("combination", "criterion", "cell_id", "lat", "lon", "month").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count_if("failed").alias("n_failed"),
+        F.count_if(F.col("failed") & (F.col("n_failing") == 1)).alias("n_sole"),
+    )

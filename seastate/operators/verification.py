@@ -86,3 +86,28 @@ def compare_sources(model: DataFrame, reanalysis: DataFrame, areas: DataFrame, l
         "reanalysis",
         (F.col("model") - F.col("reanalysis")).alias("difference"),
     )
+
+
+def compare_runs(delivered: DataFrame, new_run: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Monthly shares of two model runs side by side, and whether the new one leaves
+    the delivered run's range between a bad and a good year.
+
+    Both are product tables with the statistics ``mean`` and, for the delivered run,
+    ``extremes``. Where a run has no share, its columns and the verdict are null.
+    """
+    keys = ["combination", "cell_id", "month"]
+
+    def of(quantile: float):
+        return F.max(F.when(F.col("quantile") == quantile, F.col("fraction")))
+
+    old = delivered.groupBy(*keys, "lat", "lon").agg(
+        F.max(F.when(F.col("statistic") == "mean", F.col("fraction"))).alias("delivered"), of(0.05).alias("low"), of(0.95).alias("high")
+    )
+    new = new_run.where(F.col("statistic") == "mean").select(
+        *keys, F.col("lat").alias("new_lat"), F.col("lon").alias("new_lon"), F.col("fraction").alias("new_run")
+    )
+    outside = (F.col("new_run") < F.col("low") - tolerance) | (F.col("new_run") > F.col("high") + tolerance)
+    return old.join(new, keys, "full").select(
+        "combination", "cell_id", F.coalesce("lat", "new_lat").alias("lat"), F.coalesce("lon", "new_lon").alias("lon"), "month",
+        "delivered", "new_run", (F.col("new_run") - F.col("delivered")).alias("change"), "low", "high", outside.alias("outside"),
+    )

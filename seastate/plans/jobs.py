@@ -54,6 +54,39 @@ def exceedance_job(
     return store.read_exceedance(spark, store_path)
 
 
+def rerun_exceedance(
+    spark: SparkSession,
+    stored: DataFrame,
+    limits: DataFrame,
+    store_path: str,
+    wind: DataFrame | None = None,
+    ice: DataFrame | None = None,
+    first_year: int = config.FIRST_YEAR,
+    last_year: int = config.LAST_YEAR,
+) -> DataFrame:
+    """The exceedance of a period in which only some variables are counted anew.
+
+    The families given as raw rows, ``wind`` or ``ice``, are counted and written to
+    the store by variable, year and month. For the others the rows of ``stored``
+    hold, which stays as it is.
+    """
+    in_range = delivery.period_filter("ts", first_year, last_year)
+    counted, renewed = [], []
+    if wind is not None:
+        counted.append(exceedance.daily_exceedance(drop_auxiliary(wind).where(in_range), limits))
+        renewed += config.WIND_VARIABLES
+    if ice is not None:
+        counted.append(exceedance.ice_threshold_flags(ice.where(in_range), limits))
+        renewed += config.ICE_VARIABLES
+    columns = list(exceedance.OUT)
+    out = stored.where(~F.col("variable").isin(renewed)).select(*columns)
+    for table in counted:
+        store.write_exceedance(table, store_path)
+    if counted:
+        out = out.unionByName(store.read_exceedance(spark, store_path).select(*columns))
+    return out
+
+
 def _completed(spark: SparkSession, progress_path: str) -> set[int]:
     try:
         return {r.batch for r in spark.read.parquet(progress_path).select("batch").distinct().collect()}
@@ -108,15 +141,16 @@ def climatology_job(
     period: str,
     windows: Sequence[int] = config.WINDOWS,
     quantiles: Sequence[float] = config.QUANTILES,
+    statistics: Sequence[str] = STATISTICS,
 ) -> list[str]:
     """Monthly mean, interannual quantiles and window likelihoods of every
     combination, each written as a table partitioned by period and
-    combination. Returns the table paths in the order windows, mean,
-    extremes."""
+    combination. Returns the table paths in the order of ``statistics``, which
+    names those to compute."""
     summary = summarize(exceedance_table, rules, windows)
-    products = climatology.products_from_summary(summary, windows, quantiles).withColumn("period", F.lit(period))
+    products = climatology.products_from_summary(summary, windows, quantiles, statistics).withColumn("period", F.lit(period))
     paths = []
-    for stat in STATISTICS:
+    for stat in statistics:
         path = f"{out_dir.rstrip('/')}/{stat}"
         store.write_statistic(products.where(F.col("statistic") == stat), path)
         paths.append(path)

@@ -549,6 +549,75 @@ loaded AS (
 
 RAW_PRODUCTS_SQL = "WITH " + FLAGS_CTE.replace(LOADED_CTE, RAW_LOADED_CTE) + "SELECT * FROM products"
 
+LIMITING_CRITERIA_SQL = "WITH " + DAYS_CTE + """,
+c AS (SELECT r.combination, r.criterion, l.cell_id, l.lat, l.lon, l.date, NOT coalesce(l.exceed_count <= r.allowed_hours, false) AS failed
+      FROM loaded l JOIN nrules r ON l.variable = r.variable AND l.threshold = r.threshold
+      JOIN cdays d ON d.combination = r.combination AND d.cell_id = l.cell_id AND d.date = l.date),
+n AS (SELECT *, sum(CAST(failed AS INTEGER)) OVER (PARTITION BY combination, cell_id, date) AS n_failing FROM c)
+SELECT combination, criterion, cell_id, lat, lon, CAST(month(date) AS INTEGER) AS month, count(*) AS n_days,
+       count(*) FILTER (WHERE failed) AS n_failed, count(*) FILTER (WHERE failed AND n_failing = 1) AS n_sole
+FROM n GROUP BY ALL
+"""
+
+AREA_OPERATIONS_SQL = "WITH " + FLAGS_CTE.replace(DAYS_CTE, DAYS_CTE.replace("cdays AS", "celldays AS") + """,
+inside AS (SELECT a.area, d.* FROM celldays d JOIN areas a ON a.role IN ('profile', 'both')
+           AND d.lat BETWEEN least(a.lat_a, a.lat_b) AND greatest(a.lat_a, a.lat_b)
+           AND d.lon BETWEEN least(a.lon_a, a.lon_b) AND greatest(a.lon_a, a.lon_b)),
+held AS (SELECT area, combination, count(DISTINCT cell_id) AS n FROM inside GROUP BY ALL),
+cdays AS (SELECT combination, area AS cell_id, 0 AS lat, 0 AS lon, date, bool_and(suitable) AS suitable
+          FROM inside JOIN held USING (area, combination) GROUP BY combination, area, date, n HAVING count(*) = n)
+""") + """
+SELECT statistic, cell_id AS area, combination, month, window_days, quantile, fraction FROM products
+"""
+
+NEW_WIND_CTE = LOADED_CTE.replace("loaded AS", "delivered AS") + """,
+loaded AS (SELECT variable, threshold, cell_id, lat, lon, date, exceed_count FROM delivered WHERE variable IN ('avg_sithick', 'avg_siconc')
+           UNION ALL SELECT * FROM (""" + WIND_COUNTS_SQL + """) WHERE year(date) BETWEEN 1990 AND 1999)
+"""
+
+WIND_RERUN_MAP_SQL = "WITH " + FLAGS_CTE.replace(LOADED_CTE, NEW_WIND_CTE) + """,
+lv AS (SELECT m.*, CASE WHEN contains(m.combination, 'Installation')
+                      THEN [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]
+                      ELSE [0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95]::DOUBLE[] END AS levels,
+              ww.w3 AS ww3, ww.w5 AS ww5, ww.w7 AS ww7
+       FROM monthly m LEFT JOIN ww USING (combination, cell_id, month))
+SELECT combination, cell_id, lat, lon, month, fraction, CAST(len(list_filter(levels, lambda x: x <= fraction)) AS INTEGER) AS class, ww3, ww5, ww7
+FROM lv WHERE lon BETWEEN -5 AND 30 AND lat BETWEEN 50 AND 68
+"""
+
+NEW_RUN_CTE = LIMITS_CTE + """,
+loaded AS (SELECT * FROM (""" + WIND_COUNTS_SQL + ") WHERE year(date) BETWEEN 1990 AND 1999 UNION ALL SELECT * FROM (" + ICE_FLAGS_SQL + """) WHERE year(date) BETWEEN 1990 AND 1999)
+"""
+
+MODEL_RUN_COMPARISON_SQL = "WITH o AS (WITH " + FLAGS_CTE + """
+  SELECT m.combination, m.cell_id, m.lat, m.lon, m.month, m.fraction AS delivered, eq.q05 AS low, eq.q95 AS high
+  FROM monthly m JOIN eq USING (combination, cell_id, month)),
+n AS (WITH """ + FLAGS_CTE.replace(LOADED_CTE, NEW_RUN_CTE) + """ SELECT * FROM monthly)
+SELECT combination, cell_id, coalesce(o.lat, n.lat) AS lat, coalesce(o.lon, n.lon) AS lon, month, delivered, fraction AS new_run,
+       fraction - delivered AS change, low, high, fraction < low - 1e-9 OR fraction > high + 1e-9 AS outside
+FROM o FULL JOIN n USING (combination, cell_id, month)
+"""
+
+WIND_RESOURCE_SQL = """
+WITH w AS (SELECT cell_id, lat, lon, ts, variable, CASE WHEN value::VARCHAR IN ('nan', '-nan') THEN NULL ELSE CAST(value AS DOUBLE) END AS v FROM wind_samples),
+k AS (SELECT cell_id, lat, lon, ts, variable, max(v) AS v FROM w GROUP BY ALL),
+p AS (SELECT a.cell_id, a.lat, a.lon, a.ts, a.v AS low, b.v AS high FROM k a JOIN k b ON a.cell_id = b.cell_id AND a.ts = b.ts
+      WHERE a.variable = '10ws' AND b.variable = '100ws' AND a.v IS NOT NULL AND b.v IS NOT NULL)
+SELECT cell_id, lat, lon, CAST(month(ts) AS INTEGER) AS month, count(*) AS n_pairs, avg(low) AS mean_10, avg(high) AS mean_100,
+       CASE WHEN avg(low) > 0 AND avg(high) > 0 THEN log10(avg(high) / avg(low)) END AS shear,
+       0.5 * 1.225 * avg(high ** 3) AS power_density, avg(CASE WHEN high > 25 THEN 1.0 ELSE 0.0 END) AS stop_share
+FROM p GROUP BY ALL
+"""
+
+EXTREME_WIND_SQL = """
+WITH w AS (SELECT *, CASE WHEN value::VARCHAR IN ('nan', '-nan') THEN NULL ELSE CAST(value AS DOUBLE) END AS v FROM wind_samples),
+y AS (SELECT variable, cell_id, lat, lon, year(ts) AS year, max(v) AS v FROM w WHERE v IS NOT NULL GROUP BY ALL),
+m AS (SELECT variable, cell_id, lat, lon, CAST(count(*) AS INTEGER) AS n_years, avg(v) AS m, stddev_samp(v) * sqrt(6) / pi() AS b FROM y GROUP BY ALL)
+SELECT variable, cell_id, lat, lon, r AS return_years, n_years,
+       CASE WHEN n_years > 1 THEN m - 0.5772156649 * b - b * ln(-ln(1 - 1.0::DOUBLE / r)) END AS level
+FROM m, (VALUES (10), (50), (100)) t(r)
+"""
+
 
 def streaming_queries() -> dict[str, str]:
     """Reference SQL of the streaming jobs: their final tables equal these."""
@@ -620,4 +689,10 @@ def all_queries() -> dict[str, str]:
         "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
         "missing_value_report": MISSING_VALUE_REPORT_SQL,
         "latest_delivery_samples": LATEST_DELIVERY_SAMPLES_SQL,
+        "limiting_criteria": LIMITING_CRITERIA_SQL,
+        "area_operations_job": AREA_OPERATIONS_SQL,
+        "wind_rerun_map_job": WIND_RERUN_MAP_SQL,
+        "model_run_comparison_job": MODEL_RUN_COMPARISON_SQL,
+        "wind_resource_job": WIND_RESOURCE_SQL,
+        "extreme_wind_job": EXTREME_WIND_SQL,
     }

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import areas as area_ops
-from ..operators import climatology, delivery, exceedance, grid, quality, seasons, suitability, verification, windows
+from ..operators import campaigns, climatology, delivery, exceedance, grid, quality, seasons, suitability, verification
+from ..operators import wind_climate, windows, zones
 from ..operators import rules as rules_ops
 from ..session import cut_lineage, work_dir
 from ..sources import gridfiles, store
@@ -508,3 +509,67 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_delivery_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind samples of the latest delivery per variable, cell and month."""
     return quality.latest_delivery_samples(_t(spark, data_dir, "wind_samples"))
+
+
+# Planning -------------------------------------------------------------------
+
+
+def limiting_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which criterion stops the work: days each one fails, and fails alone."""
+    return suitability.limiting_criteria(_loaded(spark, data_dir), _rules(spark, data_dir))
+
+
+def campaign_simulation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long campaigns of ten tasks last, from every start month."""
+    return campaigns.simulate_campaigns(_days(spark, data_dir))
+
+
+def area_operations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statistics of work that needs a whole area at once. The daily
+    series of the areas is written as a table and read back."""
+    path = f"{work_dir(spark, 'area-operations')}/days"
+    area_ops.area_days(_days(spark, data_dir), _t(spark, data_dir, "areas"), PROFILE_ROLES).write.parquet(path)
+    summary = climatology.monthly_summary(spark.read.parquet(path), place=("area",))
+    products = climatology.products_from_summary(summary, place=("area",))
+    return products.select("statistic", "area", "combination", "month", "window_days", "quantile", "fraction")
+
+
+def wind_rerun_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map table after a new count of the wind samples, with the ice counts
+    as delivered."""
+    table = jobs.rerun_exceedance(
+        spark, _loaded(spark, data_dir), _limits(spark), f"{work_dir(spark, 'wind-rerun')}/store", wind=_t(spark, data_dir, "wind_samples")
+    )
+    stats = climatology.map_statistics(jobs.summarize(table, _rules(spark, data_dir)))
+    mapped = grid.map_table(stats, lat=(50.0, 68.0), lon=(-5.0, 30.0))
+    return mapped.select("combination", "cell_id", "lat", "lon", "month", "fraction", "class", "ww3", "ww5", "ww7")
+
+
+def model_run_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workability in a run counted from the raw fields against the delivered run
+    and the range of its years."""
+    rules, loaded = _rules(spark, data_dir), _loaded(spark, data_dir)
+    table = jobs.rerun_exceedance(
+        spark, loaded, _limits(spark), f"{work_dir(spark, 'new-run')}/store",
+        wind=_t(spark, data_dir, "wind_samples"), ice=_t(spark, data_dir, "ice_daily"),
+    )
+    new, old = [
+        climatology.products_from_summary(climatology.monthly_summary(suitability.combine_criteria(t, rules), ()), (), statistics=("mean", "extremes"))
+        for t in (table, loaded)
+    ]
+    return verification.compare_runs(old, new)
+
+
+def workable_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected zones of cells that stay within a limit for a given share of days."""
+    return zones.workable_zones(stack_sources(spark, data_dir).where(F.col("quantile").isNull()))
+
+
+def wind_resource_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wind, shear, power density and production stops per cell and month."""
+    return wind_climate.wind_resource(_t(spark, data_dir, "wind_samples"))
+
+
+def extreme_wind_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wind speeds expected once in 10, 50 and 100 years."""
+    return wind_climate.extreme_wind(_t(spark, data_dir, "wind_samples"))
