@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import sys
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -22,13 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.expressions import exceedance_file_name
+from ..functions.expressions import exceedance_file_name, nan_to_null
 from ..operators.grid import axis_table
 
 # Ship the encoder and decoder to Python workers by value, so executors need
 # numpy, pandas and pyarrow but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: From the rows of a file to its content, and back.
+Encoder = Callable[[pd.DataFrame], bytes]
+Decoder = Callable[[bytes], pd.DataFrame]
+
 ROWS = "variable string, threshold double, cell_id long, lat double, lon double, date date, exceed_count long"
 WRITTEN = "variable string, year int, month int, tile string, path string, n_rows long"
 
@@ -46,12 +51,13 @@ def encode(pdf: pd.DataFrame) -> bytes:
     thr = np.sort(pdf["threshold"].unique())
     lat = np.sort(pdf["lat"].unique())
     lon = np.sort(pdf["lon"].unique())
-    day = np.sort(pdf["date"].map(lambda d: d.toordinal()).unique())
+    dates = pdf["date"].to_numpy().astype("datetime64[D]")
+    day = np.unique(dates)
     ids = pdf.drop_duplicates(["lat", "lon"]).set_index(["lat", "lon"])["cell_id"]
     it = np.searchsorted(thr, pdf["threshold"].to_numpy())
     iy = np.searchsorted(lat, pdf["lat"].to_numpy())
     ix = np.searchsorted(lon, pdf["lon"].to_numpy())
-    idd = np.searchsorted(day, pdf["date"].map(lambda d: d.toordinal()).to_numpy())
+    idd = np.searchsorted(day, dates)
     shape = (len(thr), len(day), len(lat), len(lon))
     count = np.full(shape, np.nan)
     present = np.zeros(shape, dtype=bool)
@@ -78,13 +84,13 @@ def decode(content: bytes) -> pd.DataFrame:
             "cell_id": z["cell_id"][iy, ix],
             "lat": z["lat"][iy],
             "lon": z["lon"][ix],
-            "date": [pd.Timestamp.fromordinal(int(d)).date() for d in z["day"][idd]],
+            "date": z["day"][idd].astype(object),
             "exceed_count": pd.array(np.where(np.isnan(counts), None, counts), dtype="Int64"),
         }
     )
 
 
-def _writer(out_dir: str):
+def _writer(out_dir: str, encode: Encoder):
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         from pyarrow import fs
 
@@ -111,8 +117,11 @@ def _writer(out_dir: str):
     return write
 
 
-def export_grid_files(exceedance: DataFrame, out_dir: str, tile_cells: int = config.TILE_CELLS) -> tuple[DataFrame, DataFrame]:
-    """Write one folder of tile files per variable and month.
+def export_grid_files(
+    exceedance: DataFrame, out_dir: str, tile_cells: int = config.TILE_CELLS, encode: Encoder = encode
+) -> tuple[DataFrame, DataFrame]:
+    """Write one folder of tile files per variable and month. ``encode`` turns the
+    rows of a tile into the content of its file, in any format.
 
     Returns the manifest (one row per variable-month with distinct
     thresholds, latitudes, longitudes and days, non-null counts and the file
@@ -133,7 +142,7 @@ def export_grid_files(exceedance: DataFrame, out_dir: str, tile_cells: int = con
         .withColumn("file_name", exceedance_file_name(F.col("variable"), F.col("year"), F.col("month"), _timestep(F.col("variable"))))
         .select("variable", "threshold", "cell_id", "lat", "lon", "date", "exceed_count", "year", "month", "tile", "file_name")
     )
-    written = rows.groupBy("variable", "year", "month", "tile").applyInPandas(_writer(out_dir), WRITTEN)
+    written = rows.groupBy("variable", "year", "month", "tile").applyInPandas(_writer(out_dir, encode), WRITTEN)
     return manifest(rows), written
 
 
@@ -156,14 +165,47 @@ def manifest(rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest_grid_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Rows decoded from tile files matching ``path_glob``; every file is
-    read whole by one task and unpacked there."""
-    files = spark.read.format("binaryFile").load(path_glob).select("content")
+def write_delivery_files(delivery: DataFrame, out_dir: str, encode: Encoder = encode, tile_degrees: float = 15.0) -> DataFrame:
+    """Pack delivered exceedance into array files, one folder per source file,
+    variable and month; returns the files written (``WRITTEN``).
+
+    A folder holds one array file for each box of ``tile_degrees`` that has cells, so
+    no task ever packs a whole large grid. ``out_dir`` should be a new folder for
+    each run, so that no file of an earlier run is read with them.
+    """
+    box = F.concat_ws("_", F.floor(F.col("lat") / tile_degrees), F.floor(F.col("lon") / tile_degrees))
+    rows = delivery.select(
+        "variable", F.col("threshold").cast("double").alias("threshold"), "cell_id", "lat", "lon", F.to_date("time").alias("date"),
+        nan_to_null("exceed_count").cast("long").alias("exceed_count"), F.year("time").alias("year"), F.month("time").alias("month"),
+        box.alias("tile"),
+        F.concat_ws("/", F.concat(F.lit("source="), F.url_encode("source_file")), "variable", F.date_format("time", "yyyy-MM")).alias("file_name"),
+    )
+    return rows.groupBy("file_name", "tile").applyInPandas(_writer(out_dir, encode), WRITTEN)
+
+
+def read_delivery_files(spark: SparkSession, folder: str, decode: Decoder = decode) -> DataFrame:
+    """The delivered exceedance that ``write_delivery_files`` packed, with the
+    source file of each row taken from its path."""
+    source = F.url_decode(F.regexp_extract("path", r"/source=([^/]*)/", 1))
+    return _unpacked(spark, folder, decode).select(
+        "cell_id", "lat", "lon", "variable", F.col("threshold").cast("float").alias("threshold"),
+        F.col("date").cast("timestamp_ntz").alias("time"), F.col("exceed_count").cast("float").alias("exceed_count"), source.alias("source_file"),
+    )
+
+
+def ingest_grid_files(spark: SparkSession, path: str, decode: Decoder = decode) -> DataFrame:
+    """Rows (``ROWS``) of the array files below ``path`` or matching it. ``decode``
+    turns a file's content into rows, so files of any format can be read."""
+    return _unpacked(spark, path, decode).drop("path")
+
+
+def _unpacked(spark: SparkSession, path: str, decode: Decoder) -> DataFrame:
+    """The rows of each file with its ``path``; a file is unpacked by one task."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
 
     def unpack(batches):
         for pdf in batches:
-            for content in pdf["content"]:
-                yield decode(content)
+            for name, content in zip(pdf["path"], pdf["content"], strict=True):
+                yield decode(content).assign(path=name)
 
-    return files.mapInPandas(unpack, ROWS)
+    return files.mapInPandas(unpack, f"{ROWS}, path string")

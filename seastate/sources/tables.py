@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.expressions import nan_to_null
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,9 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
-    """Several delivered files of one table concatenated in one scan,
-    repeated rows kept, the auxiliary ``valid_time`` column dropped."""
-    return drop_auxiliary(spark.read.schema(schemas.TABLES[name]).parquet(*paths))
+    """Delivered files of one table, or folders of them, concatenated in one
+    scan. Repeated rows are kept, the auxiliary ``valid_time`` column is dropped
+    where a file has it, and NaN becomes NULL."""
+    files = spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true").parquet(*paths)
+    floats = {field.name: nan_to_null(field.name) for field in files.schema if field.dataType.typeName() == "float"}
+    return drop_auxiliary(files).withColumns(floats)
 
 
 def literal_rows(spark: SparkSession, columns: Sequence[tuple[str, str]], rows: Sequence[Sequence]) -> DataFrame:
