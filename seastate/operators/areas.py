@@ -24,7 +24,7 @@ def ordered_areas(areas: DataFrame) -> DataFrame:
     trimmed titles."""
     return areas.select(
         "area",
-        F.trim("title").alias("title"),
+        F.regexp_replace("title", r"^\s+|\s+$", "").alias("title"),
         "role",
         F.least("lat_a", "lat_b").alias("lat_min"),
         F.greatest("lat_a", "lat_b").alias("lat_max"),
