@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.arrow import sent_if_small
 from seastate.llm.decontamination import find_leaks
 from seastate.llm.language import UNKNOWN, identifier
 from seastate.llm.mixing import mix_sources, mixed_texts
-from seastate.llm.near_duplicates import near_duplicates
+from seastate.llm.near_duplicates import drop_near_duplicates
 from seastate.llm.repeated_lines import drop_repeated_lines
-from seastate.session import cut_lineage, work_dir
+from seastate.session import work_dir
 
 #: Score below which a text is in none of the learned languages.
 LEAST_SCORE = 0.15
@@ -34,14 +33,13 @@ def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of lines that came before; those of which nothing
     is left go."""
     cleaned = drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    joined = docs.drop("text", "n_chars").join(cleaned.select("doc_id", "text"), "doc_id")
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = cut_lineage(near_duplicates(docs).where("component_id <> doc_id").select("doc_id"))
-    return docs.join(sent_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates, once;
+    documents without an id all stay."""
+    return drop_near_duplicates(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

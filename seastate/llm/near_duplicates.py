@@ -251,17 +251,9 @@ def _pairs_apart(groups: DataFrame, texts: DataFrame, components: DataFrame, per
     return units.mapInArrow(_compare_units(percent), "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``
-    (doc_id, text).
-
-    Documents whose sets of ``k``-word shingles have a Jaccard similarity of at
-    least ``percent`` / 100 are linked, and ``component_id`` is the smallest id that
-    links lead to. Words are separated by ASCII white space; A-Z equal a-z. A text
-    of fewer words is one shingle. Null texts and texts without words have no
-    shingles and are linked with nothing. Rows without an id aren't compared and
-    get no component. Repeated rows stay repeated; other columns are ignored.
-    """
+def _linked(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``doc``, ``tie`` (a hash of the text) and ``size`` for each row of ``docs``, and
+    ``first``, the smallest (doc, tie) that links lead to; null without shingles."""
     spark = docs.sparkSession
     own = docs.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("tie"), F.col("text").cast("binary").alias("text"))
     described = cut_lineage(own.mapInArrow(_describe(k), "doc long, tie long, size long, set long"))
@@ -282,7 +274,38 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
 
     grouped = described.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
-    smallest = grouped.where("size > 0").groupBy("group").agg(F.min("doc").alias("smallest"))
-    joined = grouped.join(smallest, "group", "left")
-    component = F.when(F.col("doc").isNotNull(), F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc")))
-    return joined.select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), component.alias("component_id"))
+    first = grouped.where("size > 0 and doc is not null").groupBy("group").agg(F.min(F.struct("doc", "tie")).alias("first"))
+    return grouped.join(first, "group", "left").select("doc", "tie", "size", F.when(F.col("size") > 0, F.col("first")).alias("first"))
+
+
+def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``
+    (doc_id, text).
+
+    Documents whose sets of ``k``-word shingles have a Jaccard similarity of at
+    least ``percent`` / 100 are linked, and ``component_id`` is the smallest id that
+    links lead to. Words are separated by ASCII white space; A-Z equal a-z. A text
+    of fewer words is one shingle. Null texts and texts without words have no
+    shingles and are linked with nothing. Rows without an id aren't compared and
+    get no component. Repeated rows stay repeated; other columns are ignored.
+    """
+    component = F.when(F.col("doc").isNotNull(), F.coalesce("first.doc", "doc"))
+    return _linked(docs, k, percent).select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), component.alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group that ``near_duplicates`` links: the one with
+    the smallest id.
+
+    Rows that share an id are judged each by its own text. Those with the same text
+    as well are one document, of which the smallest row stays. Rows without an id
+    aren't compared and all stay.
+    """
+    own = F.struct("doc", "tie")
+    counted = _linked(docs, k, percent).where("doc is not null").groupBy("doc", "tie").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first"))
+    stays = F.coalesce(F.col("first") == own, F.lit(True))
+    marked = cut_lineage(counted.select(F.col("doc").alias("_doc"), F.col("tie").alias("_tie"), "n", stays.alias("stays")).where("n > 1 or not stays"))
+    keyed = docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_tie": F.xxhash64("text")})
+    single = keyed.join(sent_if_small(marked.select("_doc", "_tie")), ["_doc", "_tie"], "left_anti").select(docs.columns)
+    repeated = keyed.join(sent_if_small(marked.where("stays").select("_doc", "_tie")), ["_doc", "_tie"])
+    return single.union(repeated.groupBy("_doc", "_tie").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))

@@ -62,7 +62,7 @@ def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of lines that came before in the corpus."""
-    return repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

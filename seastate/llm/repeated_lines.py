@@ -25,15 +25,18 @@ def _windows(lines: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Document id, cleaned ``text``, ``n_lines`` and ``n_removed`` of each document.
+    """Each row of ``docs`` with cleaned ``text``, ``n_lines`` and ``n_removed``.
 
     Lines end at ``\\n``. Lines compare without white space around them; blank
     lines are no part of windows but go with the passage around them. A null text
     stays null with no lines, and texts of fewer than three lines with words never
     change. Rows without an id aren't compared and stay as they are; repeated rows
-    are one document. Other columns are ignored.
+    are one document. Other columns stay as they are and follow these four; earlier
+    counts of the same names are replaced.
     """
-    own = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"), F.xxhash64(text).alias("_tie"))
+    others = docs.drop(doc_id, text, "n_lines", "n_removed").columns
+    carried = [F.col(f"`{name}`").alias(f"_other_{i}") for i, name in enumerate(others)]
+    own = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"), F.xxhash64(text).alias("_tie"), *carried)
     split = F.split("_text", "\n", -1)
     windows = _windows(own.where("_doc is not null").withColumn("_lines", split))
     place = F.struct("_doc", "first")
@@ -52,4 +55,5 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         F.when(F.col("_kept").isNull(), F.col("_text")).otherwise(cleaned).alias(text),
         F.when(F.col("_text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
         F.when(F.col("_kept").isNull(), 0).otherwise(n_lines - F.size("_kept")).cast("long").alias("n_removed"),
+        *[F.col(f"_other_{i}").alias(name) for i, name in enumerate(others)],
     )
