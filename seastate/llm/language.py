@@ -10,11 +10,16 @@ each landmark and language.
 The kernel is linear in a text's presence vector, so the landmarks' weights fold
 into one matrix with a row for each hashed sequence. Scoring a batch of texts is
 then one matrix product.
+
+A very long text holds nearly every short sequence, in any language. It is
+therefore cut into slices of bounded size, and its vector is the mean of theirs,
+which gives the mean of their outputs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,8 +35,8 @@ from .sampling import stratified
 WIDTH = 1 << 14
 #: Texts scored by one matrix product.
 BATCH = 64
-#: Bytes of a text hashed at once.
-SLICE = 1 << 20
+#: Most bytes of a slice. English prose of this size sets about 3 in 10 entries.
+SLICE = 1 << 14
 UNKNOWN = "und"
 
 _SHIFT = np.uint32(33 - WIDTH.bit_length())
@@ -48,23 +53,27 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def mark_presence(text: bytes, row: np.ndarray) -> None:
-    """Set the entries of ``row`` whose byte sequences occur in ``text``; case of
-    A-Z, digits and ASCII punctuation don't count."""
-    letters = b" " + b" ".join(text.translate(_LETTERS).split()) + b" "
-    for start in range(0, len(letters), SLICE):
-        codes = np.frombuffer(letters[start : start + SLICE + 3], np.uint8).astype(np.uint32)
+def presence(text: bytes) -> np.ndarray:
+    """The mean over the text's slices of their presence vectors, each scaled to
+    length 1. Case of A-Z, digits and ASCII punctuation don't count. Slices are
+    equally long and share the sequences that cross from one to the next."""
+    letters = np.frombuffer(b" " + b" ".join(text.translate(_LETTERS).split()) + b" ", np.uint8)
+    count = -(-len(letters) // SLICE)
+    total = np.zeros(WIDTH, np.float32)
+    for i in range(count):
+        codes = letters[i * len(letters) // count : (i + 1) * len(letters) // count + 3].astype(np.uint32)
+        seen = np.zeros(WIDTH, np.float32)
         grams = codes
         for n in range(1, 5):
-            row[(grams * _SPREAD[n] >> _SHIFT).astype(np.intp)] = 1
+            seen[(grams * _SPREAD[n] >> _SHIFT).astype(np.intp)] = 1
             grams = (grams[:-1] << np.uint32(8)) | codes[n:]
+        total += seen / np.sqrt(seen.sum())
+    return total / count
 
 
 def _packed_presence(texts: Iterable[bytes | None]) -> Iterator[tuple]:
     for text in texts:
-        row = np.zeros(WIDTH, np.uint8)
-        mark_presence(text or b"", row)
-        yield (np.packbits(row).tobytes(),)
+        yield (zlib.compress(presence(text or b"").astype(np.float16).tobytes(), 1),)
 
 
 def train(examples: DataFrame, text: str = "text", lang: str = "lang", rows: int = 1200, landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
@@ -75,23 +84,22 @@ def train(examples: DataFrame, text: str = "text", lang: str = "lang", rows: int
     presence vector. Without any such row the model knows no language.
     """
     known = examples.select(F.col(text).alias("text"), F.col(lang).alias("label")).where("text is not null and label is not null")
-    presence = text_udf({"bits": pa.binary()}, lambda: _packed_presence)
-    sample = stratified(known, rows).select("label", presence(F.col("text")).alias("p")).select("label", "p.bits").toArrow()
+    packed_presence = text_udf({"vector": pa.binary()}, lambda: _packed_presence)
+    sample = stratified(known, rows).select("label", packed_presence(F.col("text")).alias("p")).select("label", "p.vector").toArrow()
     if not sample.num_rows:
         return LanguageModel((), np.zeros((WIDTH, 0), np.float32))
-    order = np.argsort([hash_of(bits) for bits in sample["bits"].to_pylist()], kind="stable")
+    vectors = sample["vector"].to_pylist()
+    order = np.argsort([hash_of(vector) for vector in vectors], kind="stable")
     labels = np.array(sample["label"].to_pylist())[order]
-    packed = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8).reshape(len(labels), -1)[order]
 
-    def unit(rows: np.ndarray) -> np.ndarray:
-        dense = np.unpackbits(rows, axis=1).astype(np.float32)
-        return dense / np.sqrt(np.maximum(dense.sum(1, keepdims=True), 1))
+    def dense(places: np.ndarray) -> np.ndarray:
+        return np.vstack([np.frombuffer(zlib.decompress(vectors[i]), np.float16) for i in places]).astype(np.float32)
 
-    base = unit(packed[:landmarks])
-    kernel = np.vstack([unit(packed[i : i + BATCH]) @ base.T for i in range(0, len(packed), BATCH)]).astype(np.float64)
-    values, vectors = np.linalg.eigh(kernel[: len(base)])
+    base = dense(order[:landmarks])
+    kernel = np.vstack([dense(order[i : i + BATCH]) @ base.T for i in range(0, len(order), BATCH)]).astype(np.float64)
+    values, axes = np.linalg.eigh(kernel[: len(base)])
     kept = values > 1e-6 * values[-1]
-    root = vectors[:, kept] / np.sqrt(values[kept])
+    root = axes[:, kept] / np.sqrt(values[kept])
     features = kernel @ root
     languages = tuple(sorted(set(labels.tolist())))
     targets = (labels[:, None] == np.array(languages)).astype(np.float64)
@@ -99,9 +107,9 @@ def train(examples: DataFrame, text: str = "text", lang: str = "lang", rows: int
     return LanguageModel(languages, np.ascontiguousarray(base.T @ (root @ solved).astype(np.float32)))
 
 
-def hash_of(bits: bytes) -> int:
+def hash_of(vector: bytes) -> int:
     """An order of presence vectors that doesn't depend on how rows arrive."""
-    return int.from_bytes(hashlib.blake2b(bits, digest_size=7).digest(), "big")
+    return int.from_bytes(hashlib.blake2b(vector, digest_size=7).digest(), "big")
 
 
 def scores(model: LanguageModel, texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
@@ -110,12 +118,10 @@ def scores(model: LanguageModel, texts: Iterable[bytes | None]) -> Iterator[np.n
     held = 0
 
     def product() -> np.ndarray:
-        found = rows[:held] @ model.weights / np.sqrt(np.maximum(rows[:held].sum(1, keepdims=True), 1))
-        rows[:held] = 0
-        return found
+        return rows[:held] @ model.weights
 
     for text in texts:
-        mark_presence(text or b"", rows[held])
+        rows[held] = presence(text or b"")
         held += 1
         if held == BATCH:
             yield from product()
