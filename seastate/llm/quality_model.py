@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import text_udf
-from .sampling import uniform
+from .sampling import proportional
 from .words import word_hashes
 
 #: Bytes of a text counted at once.
@@ -99,11 +99,13 @@ def _packed_shapes(texts: Iterable[bytes | None]) -> Iterator[tuple]:
 
 
 def _shapes(texts: DataFrame, rows: int) -> np.ndarray:
-    """The shapes of about ``rows`` of the texts, chosen by a hash of the text."""
-    share = min(1.0, rows / max(1, texts.count()))
+    """The shapes of about ``rows`` of the texts; a text with many copies has its
+    share of them."""
     udf = text_udf({"shape": pa.binary()}, lambda: _packed_shapes)
-    found = texts.where(uniform("text") < share).select(udf(F.col("text")).alias("s")).select("s.shape").toArrow()["shape"].to_pylist()
-    return np.frombuffer(b"".join(sorted(found)), np.float32).reshape(-1, WIDTH)
+    found = proportional(texts, rows).select(udf(F.col("text")).alias("s"), "times").select("s.shape", "times").toArrow()
+    ordered = sorted(zip(found["shape"].to_pylist(), found["times"].to_pylist(), strict=True))
+    shapes = np.frombuffer(b"".join(shape for shape, _ in ordered), np.float32).reshape(-1, WIDTH)
+    return np.repeat(shapes, np.array([times for _, times in ordered], np.int64), axis=0)
 
 
 def scorer(positives: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text", rows: int = 1500) -> Callable[[Column], Column]:
