@@ -1,12 +1,14 @@
 """Secrets in text: known forms, and tokens that look random.
 
 Three forms are matched by pattern: assignments to names such as ``password``,
-cloud access keys and long hexadecimal strings. Any other long token with letters
-and digits goes through a battery of randomness tests in its inferred encoding.
+cloud access keys and long hexadecimal strings. Any other long token goes through
+a battery of randomness tests in its inferred encoding.
 It counts as a secret if its characters are as even, as unordered and as
 uncorrelated as those of a random string, and far more even than ordinary text of
 that length could be. How far is settled for the whole corpus at once, so that no
-more than a given share of these findings is expected to be false.
+more than a given share of these findings is expected to be false. Tokens with both
+letters and digits are settled apart from the others: most of the others are
+ordinary words, whose number would hide secrets among the former.
 """
 
 from __future__ import annotations
@@ -94,6 +96,10 @@ def _battery(token: Column) -> Column:
     return result
 
 
+def _mixed(token: Column) -> Column:
+    return token.rlike("[0-9]") & token.rlike("[A-Za-z]")
+
+
 def scan_secrets(docs: DataFrame, false_share: float = 0.01, least_random: float = 0.001) -> DataFrame:
     """Document id and ``secrets`` of each document of ``docs`` (doc_id, text).
 
@@ -106,30 +112,32 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.01, least_random: float
     """
     text = F.coalesce("text", F.lit(""))
     known = [_known(text, rank) for rank in range(len(FORMS))]
-    mixed = F.filter(matches(text, TOKEN), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
-    found = docs.select("doc_id", F.array_sort(F.concat(*known)).alias("known"), mixed.alias("tokens"))
+    found = docs.select("doc_id", F.array_sort(F.concat(*known)).alias("known"), matches(text, TOKEN).alias("tokens"))
     free = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    tested = F.transform(free, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), _battery(t["value"]).alias("chance")))
+    tested = F.transform(free, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), _mixed(t["value"]).alias("mixed"), _battery(t["value"]).alias("chance")))
     # Small next to the texts, and read twice: for the threshold and for the result.
     found = cut_lineage(found.select("doc_id", "known", tested.alias("tokens")))
 
-    bound = _threshold(found, false_share)
-    passed = F.filter("tokens", lambda t: (t["chance"]["random"] >= least_random) & (t["chance"]["text"] <= bound))
+    bounds = _thresholds(found, false_share)
+    passed = F.filter("tokens", lambda t: (t["chance"]["random"] >= least_random) & (t["chance"]["text"] <= F.when(t["mixed"], bounds[True]).otherwise(bounds[False])))
     extra = F.transform(passed, lambda t: F.struct(t["start"].alias("start"), F.lit(len(FORMS)).alias("rank"), t["end"].alias("end"), F.lit("random").alias("kind")))
     secrets = F.transform(F.array_sort(F.concat("known", extra)), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return found.select("doc_id", secrets.alias("secrets"))
 
 
-def _threshold(found: DataFrame, false_share: float) -> float:
-    """The largest chance at which, among all tokens up to it, no more than
-    ``false_share`` are expected to be ordinary text (Benjamini-Hochberg), to a
-    tenth of a power of ten."""
-    chance = F.explode("tokens.chance.text").alias("chance")
+def _thresholds(found: DataFrame, false_share: float) -> dict[bool, float]:
+    """For tokens with both letters and digits (True) and for the others the largest
+    chance at which, among all of them up to it, no more than ``false_share`` are
+    expected to be ordinary text (Benjamini-Hochberg), to a tenth of a power of ten."""
+    tokens = found.select(F.explode("tokens").alias("token")).select("token.mixed", F.col("token.chance.text").alias("chance"))
     level = F.greatest(F.lit(-3000), F.ceil(10 * F.log10(F.greatest("chance", F.lit(1e-300)))))
-    steps = sorted(found.select(chance).groupBy(level.alias("level")).count().collect())
-    total, seen, best = sum(r["count"] for r in steps), 0, 0.0
-    for row in steps:
-        seen += row["count"]
-        if total * 10 ** (row["level"] / 10) <= false_share * seen:
-            best = 10 ** (row["level"] / 10)
-    return best
+    steps = sorted(tokens.groupBy("mixed", level.alias("level")).count().collect())
+    bounds = {}
+    for mixed in (False, True):
+        own = [r for r in steps if r["mixed"] == mixed]
+        total, seen, bounds[mixed] = sum(r["count"] for r in own), 0, 0.0
+        for row in own:
+            seen += row["count"]
+            if total * 10 ** (row["level"] / 10) <= false_share * seen:
+                bounds[mixed] = 10 ** (row["level"] / 10)
+    return bounds
