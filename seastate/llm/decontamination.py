@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ..session import cut_lineage
 from .arrow import text_udf
-from .words import runs
 
 #: Words of a passage that counts as leaked.
 WINDOW = 10
@@ -60,6 +60,19 @@ FIELDS = {
 }
 
 
+def stretches(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
+    """Where the runs of the words numbered in ``hit`` (ascending) start and end in
+    the text, in code points."""
+    if not len(hit):
+        return []
+    bounds = np.array([m.span() for m in _WORD.finditer(text)])
+    # Code points before a byte: all bytes but the continuations.
+    points = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
+    ends = np.flatnonzero(np.diff(hit, append=hit[-1] + 2) > 1)
+    starts = np.append(0, ends[:-1] + 1)
+    return [{"start": int(points[bounds[a, 0]]), "end": int(points[bounds[b, 1]])} for a, b in zip(hit[starts], hit[ends], strict=True)]
+
+
 def scan(texts: Iterable[bytes | None], passages: ahocorasick.Automaton) -> Iterator[tuple]:
     for text in texts:
         plain = normalised(text or b"")
@@ -73,12 +86,8 @@ def scan(texts: Iterable[bytes | None], passages: ahocorasick.Automaton) -> Iter
         for (_, (length, names)), last in zip(matches, np.searchsorted(spaces, [end for end, _ in matches]), strict=True):
             hit[last - length : last] = True
             items.update(names)
-        bounds = np.array([m.span() for m in _WORD.finditer(text)])
-        # Code points before a byte: all bytes but the continuations.
-        points = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
-        starts, ends = runs(hit)
-        spans = [{"start": int(points[bounds[a, 0]]), "end": int(points[bounds[b - 1, 1]])} for a, b in zip(starts, ends, strict=True)]
-        yield len(hit), np.flatnonzero(hit).tolist(), sorted(items), spans
+        words = np.flatnonzero(hit)
+        yield len(hit), words.tolist(), sorted(items), stretches(text, words)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, name: str, text: str = "text", window: int = WINDOW, automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
@@ -91,7 +100,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, name: str, text: str = "te
 
     The items are held in memory on every executor. When they are larger than
     ``automaton_bytes``, they are split over several automata that take turns, with
-    the documents written down in between. A null text has no words, an item
+    the documents written down in between; the spans then come from the words that
+    any of them found. A null text has no words, an item
     without words never occurs, and an item without id is reported as ''. Repeated
     items and documents are allowed; ``name`` must not be a column of ``docs``.
     """
@@ -108,8 +118,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, name: str, text: str = "te
             docs = cut_lineage(docs)
     if parts == 1:
         return docs.withColumnRenamed(found[0], name)
-    merged = [F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f)[field] for f in found])))).alias(field) for field in ("hit", "items", "spans")]
-    return docs.withColumn(name, F.struct(F.col(found[0])["n_words"].alias("n_words"), *merged)).drop(*found)
+    hit, items = [F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f)[field] for f in found])))) for field in ("hit", "items")]
+    spans = F.arrow_udf(_all_stretches, from_arrow_type(FIELDS["spans"]))(F.col(text).cast("binary"), hit)
+    return docs.withColumn(name, F.struct(F.col(found[0])["n_words"].alias("n_words"), hit.alias("hit"), items.alias("items"), spans.alias("spans"))).drop(*found)
+
+
+def _all_stretches(texts: pa.Array, hits: pa.Array) -> pa.Array:
+    found = [stretches(text.as_py() or b"", np.array(hit.as_py(), np.int64)) for text, hit in zip(texts, hits, strict=True)]
+    return pa.array(found, FIELDS["spans"])
 
 
 def _scanner(sent, window: int) -> Callable[[Column], Column]:
