@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language, mixing, near_duplicates, quality_model, quality_rules, repeated_lines, repeated_passages, secret_scan
+from . import decontamination, language, mixing, near_duplicates, packing, quality_model, quality_rules, repeated_lines, repeated_passages, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     spaces = r"[\x20\x09-\x0D]+"
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), spaces, " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each part of each document stands in training sequences of 2048 ids."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), packing.vocabulary_path())

@@ -56,7 +56,7 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _slices(text: bytes):
+def slices(text: bytes):
     """The text in slices of about SLICE bytes, cut at white space."""
     start = 0
     while len(text) - start > SLICE:
@@ -83,7 +83,7 @@ def _hash_words(part: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
     """A hash for each word in order; ``lower`` treats A-Z as a-z."""
-    return np.concatenate([_hash_words(part, lower)[1] for part in _slices(text)])
+    return np.concatenate([_hash_words(part, lower)[1] for part in slices(text)])
 
 
 def hash_texts(texts: Iterable[bytes | None], lower: bool = False) -> Iterator[np.ndarray]:
