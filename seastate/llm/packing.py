@@ -47,28 +47,27 @@ def vocabulary_path(folder: str | None = None, name: str = "word_bpe_49k.json")
 
 
 class Encoder:
-    """Ids of texts by a tokenizer that drops white space, so that words can be
-    encoded one by one and each common word only once."""
+    """Ids of texts by a tokenizer that drops white space and case, so that words can
+    be encoded one by one and each common word only once."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        # Lower-case ASCII words are normal already.
+        self.plain = Tokenizer.from_str(tokenizer)
+        self.plain.normalizer = None
         self.known: dict[bytes, bytes] = {}
-        (self.between,) = self._encode(BETWEEN)
+        (self.between,) = _encode(self.plain, BETWEEN)
 
     def __call__(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, end to end."""
-        return b"".join([self._ids(part.split()) for part in slices(text)])
+        return b"".join([self._ids(part.split()) for part in slices(text.lower())])
 
-    def _encode(self, text: bytes) -> np.ndarray:
-        (found,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
-    def _each(self, words: list[bytes]) -> list[bytes]:
+    def _each(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
         """The ids of each word."""
         if any(BETWEEN in word for word in words):
-            return [self._encode(word).tobytes() for word in words]
-        ids = self._encode((b" " + BETWEEN + b" ").join(words))
+            return [_encode(tokenizer, word).tobytes() for word in words]
+        ids = _encode(tokenizer, (b" " + BETWEEN + b" ").join(words))
         ends = [*(np.flatnonzero(ids == self.between) * WIDTH).tolist(), len(ids) * WIDTH]
         found = ids.tobytes()
         return [found[a:b] for a, b in zip([0, *(end + WIDTH for end in ends)], ends, strict=False)]
@@ -79,8 +78,9 @@ class Encoder:
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = list(set(words))
-        if new:
-            known.update(zip(new, self._each(new), strict=True))
+        for tokenizer, own in ((self.plain, [w for w in new if w.isascii()]), (self.tokenizer, [w for w in new if not w.isascii()])):
+            if own:
+                known.update(zip(own, self._each(tokenizer, own), strict=True))
         ids = b"".join([known[word] for word in words])
         for word in new:
             if len(word) > LONGEST:
@@ -88,6 +88,11 @@ class Encoder:
         return ids
 
 
+def _encode(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (found,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    return np.array(found.ids, "<u4")
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> Encoder:
     return Encoder(tokenizer)
