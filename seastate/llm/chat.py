@@ -32,6 +32,8 @@ _UNESCAPE = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
 
 #: How byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters encoded at once. The pattern looks back over all of a long run of white space.
+AT_ONCE = 1 << 14
 FORMATTED = "conv_id long, turn long, role string, ids array<int>, loss array<boolean>"
 SUMMARY = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
@@ -59,12 +61,17 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def encode(words: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text without marks; long texts are cut at fixed places."""
+    return [i for start in range(0, len(text), AT_ONCE) for i in words.encode_ordinary(text[start : start + AT_ONCE])]
+
+
 def assemble(words: tiktoken.Encoding, role: str, text: str, learned: bool) -> tuple[np.ndarray, np.ndarray]:
     """Ids of one turn and which of them the loss counts: the text's own if it is
     ``learned``, from the running sum of a step up at its start and down at its end."""
     turn, body, end = range(words.n_vocab, words.n_vocab + 3)
-    head = [turn, *words.encode_ordinary(escape(role)), body]
-    said = words.encode_ordinary(escape(text))
+    head = [turn, *encode(words, escape(role)), body]
+    said = encode(words, escape(text))
     steps = np.zeros(len(head) + len(said) + 2, np.int8)
     steps[len(head)] += learned
     steps[len(head) + len(said)] -= learned

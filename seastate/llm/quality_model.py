@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrow import text_udf
@@ -98,16 +98,29 @@ def _packed_shapes(texts: Iterable[bytes | None]) -> Iterator[tuple]:
         yield (shape(text or b"").tobytes(),)
 
 
-def _shapes(texts: DataFrame, rows: int) -> np.ndarray:
-    """The shapes of about ``rows`` of the texts; a text with many copies has its
-    share of them."""
+def _shapes(texts: DataFrame, rows: int, among: DataFrame | None = None) -> np.ndarray:
+    """The shapes of about ``rows`` of the texts, or of those ``among`` the given
+    documents; a text with many copies has its share of them."""
     udf = text_udf({"shape": pa.binary()}, lambda: _packed_shapes)
-    found = proportional(texts, rows).select(udf(F.col("text")).alias("s"), "times").select("s.shape", "times").toArrow()
+    found = proportional(texts.where("text is not null"), rows, among).select(udf(F.col("text")).alias("s"), "times").select("s.shape", "times").toArrow()
     ordered = sorted(zip(found["shape"].to_pylist(), found["times"].to_pylist(), strict=True))
     shapes = np.frombuffer(b"".join(shape for shape, _ in ordered), np.float32).reshape(-1, WIDTH)
     return np.repeat(shapes, np.array([times for _, times in ordered], np.int64), axis=0)
 
 
+def _scorer(spark: SparkSession, good: np.ndarray, any_text: np.ndarray, prior: float) -> Callable[[Column], Column]:
+    if not len(good) or not len(any_text):
+        return lambda text: F.lit(float(prior))
+    sent = spark.sparkContext.broadcast(fit(good, any_text, prior))
+
+    def of_texts(texts: Iterable[bytes | None]) -> Iterator[tuple]:
+        for text in texts:
+            yield (float(sent.value.score(shape(text or b""))),)
+
+    udf = text_udf({"score": pa.float64()}, lambda: of_texts)
+    return lambda text: udf(text).getField("score")
+
+
 def scorer(positives: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text", rows: int = 1500) -> Callable[[Column], Column]:
     """Learn from at most about ``rows`` positive and twice as many unlabelled
     texts, each described whole, and return a column function from a text to the
@@ -116,15 +129,12 @@ def scorer(positives: DataFrame, unlabelled: DataFrame, prior: float, text: str
     A null text scores like an empty one. Without positives or unlabelled texts
     nothing can be learned, and every text scores the prior.
     """
-    good = _shapes(positives.select(F.col(text).alias("text")).where("text is not null"), rows)
-    any_text = _shapes(unlabelled.select(F.col(text).alias("text")).where("text is not null"), 2 * rows)
-    if not len(good) or not len(any_text):
-        return lambda text: F.lit(float(prior))
-    sent = positives.sparkSession.sparkContext.broadcast(fit(good, any_text, prior))
+    good, any_text = (texts.select(F.col(text).alias("text")) for texts in (positives, unlabelled))
+    return _scorer(positives.sparkSession, _shapes(good, rows), _shapes(any_text, 2 * rows), prior)
 
-    def of_texts(texts: Iterable[bytes | None]) -> Iterator[tuple]:
-        for text in texts:
-            yield (float(sent.value.score(shape(text or b""))),)
 
-    udf = text_udf({"score": pa.float64()}, lambda: of_texts)
-    return lambda text: udf(text).getField("score")
+def scorer_of_labelled(docs: DataFrame, good: DataFrame, prior: float, rows: int = 1500) -> Callable[[Column], Column]:
+    """``scorer`` for positives that are known by their ids: ``good`` (doc_id) names
+    them among ``docs`` (doc_id, text), which are the unlabelled texts too. Only ids
+    and hashes of texts are joined, however long the texts are."""
+    return _scorer(docs.sparkSession, _shapes(docs, rows, good.select("doc_id")), _shapes(docs, 2 * rows), prior)

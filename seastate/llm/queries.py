@@ -84,8 +84,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(_fold(3) != 1).where("quality is not null")
     prior = labels.agg(F.avg("quality")).first()[0]
     seen = docs.where("not held_out")
-    good = seen.join(labels.where("quality = 1"), "doc_id", "left_semi")
-    score = quality_model.scorer(good, seen, 0.5 if prior is None else prior)
+    score = quality_model.scorer_of_labelled(seen, labels.where("quality = 1"), 0.5 if prior is None else prior)
     scored = docs.select("doc_id", "held_out", score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

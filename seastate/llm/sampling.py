@@ -33,16 +33,23 @@ def stratified(examples: DataFrame, rows: int) -> DataFrame:
     return chosen.groupBy("label", "hash").agg(F.first("text").alias("text")).select("text", "label")
 
 
-def proportional(texts: DataFrame, rows: int) -> DataFrame:
+def text_copies(texts: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """``hash`` and ``count`` of each distinct text of ``texts`` (text), or only of its
+    rows whose ``doc_id`` is ``among`` the given ones. No text is moved for this."""
+    rows = texts.select(_hash()) if among is None else texts.select("doc_id", _hash()).join(among, "doc_id", "left_semi")
+    return rows.groupBy("hash").count()
+
+
+def proportional(texts: DataFrame, rows: int, among: DataFrame | None = None) -> DataFrame:
     """Distinct texts of ``texts`` (text), and how many ``times`` each is taken, so
-    that about ``rows`` are taken in all.
+    that about ``rows`` are taken in all. With ``among`` (doc_id), only the rows of
+    those documents count.
 
     A text with many copies is taken in proportion to them, so the sample is made
     up like the whole. Fractions are rounded up or down by a hash of the text.
     """
-    hashed = texts.select("text", _hash())
-    copies = cut_lineage(hashed.groupBy("hash").count())
+    copies = cut_lineage(text_copies(texts, among))
     share = min(1.0, rows / max(1, copies.agg(F.sum("count")).first()[0] or 0))
     taken = copies.select("hash", F.ceil(F.col("count") * share - _place("hash")).alias("times")).where("times > 0")
-    chosen = hashed.join(F.broadcast(taken), "hash")
+    chosen = texts.select("text", _hash()).join(F.broadcast(taken), "hash")
     return chosen.groupBy("hash", "times").agg(F.first("text").alias("text")).select("text", "times")
