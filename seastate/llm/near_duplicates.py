@@ -8,11 +8,15 @@ parts than similar sets can differ in, so such sets agree in one whole part at
 least, and a join on parts finds them all (the pigeonhole principle). The number of
 parts depends on the size of the sets, so they are joined in bands of size.
 
+Texts with a common passage share a few parts too. Similar sets share many more: at
+least as many as their sketch has beyond the bits in which they can differ. Sets that
+share fewer with all others together are left out before anything is compared.
+
 Many near copies of one text share their parts. Comparing all pairs among them
 would grow with the square of their number, so the join goes in two steps. First
-each group is compared with the set that is most typical of all its groups, which
-links most copies. Then only sets that are still apart are compared, by short
-sketches where they lie, and pairs that these can't rule out are verified. No
+each set is compared with one typical set of its groups, the one it shares the most
+parts with, which links most copies. Then only sets that are still apart are compared,
+by short sketches where they lie, and pairs that these can't rule out are verified. No
 similar pair is left apart.
 """
 
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, work_dir
@@ -60,8 +64,21 @@ def bands(size: int, percent: int) -> list[int]:
     return [own] if largest < BAND ** (own + 1) else [own, own + 1]
 
 
+def needed_parts(band: int, percent: int) -> int:
+    """One part more than similar sets of a band can differ in."""
+    largest = int(np.ceil(BAND ** (band + 1)))
+    return int(most_apart(largest, largest, percent)) + 1
+
+
+def shared_parts(size: int, band: int, percent: int) -> int:
+    """Parts in a band that a set of this size shares with any similar one, at least."""
+    partner = min(int(np.ceil(BAND ** (band + 1))), 100 * size // percent)
+    return needed_parts(band, percent) - int(most_apart(size, max(size, partner), percent))
+
+
 def part_keys(hashes: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """For each band of a set a key for every part of its sketch that has flipped bits.
+    The last bit of a key tells odd bands from even ones.
 
     A part stands for a range of hashes. Its bits are too many to write down, so
     the codes of the flipped ones are combined by XOR. Parts without any flipped bit
@@ -69,8 +86,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     likely; a set with more of them gives keys for those too.
     """
     for band in bands(len(hashes), percent):
-        largest = int(np.ceil(BAND ** (band + 1)))
-        needed = int(most_apart(largest, largest, percent)) + 1
+        needed = needed_parts(band, percent)
         spare = 2 + needed // 20
         parts = needed + spare
         edges = (np.arange(parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
@@ -79,6 +95,7 @@ def part_keys(hashes: np.ndarray, percent: int) -> Iterator[np.ndarray]:
         values = np.zeros(parts, np.uint64)
         values[filled] = np.bitwise_xor.reduceat(hashes, starts[filled])
         keys = mix(mix(values + np.uint64(band)) + np.arange(parts, dtype=np.uint64))
+        keys = (keys & ~np.uint64(1)) | np.uint64(band % 2)
         yield keys if parts - np.count_nonzero(values) > spare else keys[values != 0]
 
 
@@ -145,6 +162,18 @@ def _sketches(k: int):
     return work
 
 
+def _needs(percent: int):
+    """How many parts each set must share, for each of its bands."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(own, band % 2, shared_parts(size, band, percent)) for own, size in zip(batch["set"].to_pylist(), batch["size"].to_pylist(), strict=True) for band in bands(size, percent)]
+            columns = list(zip(*rows, strict=True)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["set", "odd", "least"])
+
+    return work
+
+
 def _close(percent: int):
     """Of pairs with both wide sketches, those that these can't rule out."""
 
@@ -221,34 +250,65 @@ def _verify(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
 
 
 def _groups(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """Sets (``set``) that share a part (``key``) with another one, and how many do.
-    The keys are dealt out once, for the count and the join."""
+    """Sets (``set``) that share a part (``key``) with another one. The keys are dealt
+    out once, for the count and the join."""
     dealt = texts.mapInArrow(_keys(k, percent), "key long, set long").repartition("key")
-    shared = dealt.groupBy("key").agg(F.min("set").alias("x"), F.max("set").alias("y"), F.count("set").alias("n")).where("x < y")
-    return dealt.join(shared.select("key", "n"), "key").distinct()
+    return _shared(dealt).distinct()
+
+
+def _shared(groups: DataFrame) -> DataFrame:
+    """Without the keys that only one set has."""
+    shared = groups.groupBy("key").agg(F.min("set").alias("x"), F.max("set").alias("y")).where("x < y")
+    return groups.join(shared.select("key"), "key")
+
+
+def _promising(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of sets that share enough parts to be similar to another. Leaving some
+    out can leave others with too few, so it is done twice."""
+    needs = cut_lineage(sets.select("set", "size").mapInArrow(_needs(percent), "set long, odd long, least long"))
+    odd = F.pmod("key", F.lit(2)).alias("odd")
+    for _ in range(2):
+        counts = groups.groupBy("set", odd).count()
+        enough = counts.join(needs, ["set", "odd"]).where("count >= least").select("set", "odd")
+        groups = cut_lineage(_shared(groups.select("*", odd).join(enough, ["set", "odd"]).select("key", "set")))
+    return groups
 
 
 def _hub_pairs(groups: DataFrame) -> DataFrame:
-    """Each set with the set of its group that shares the most parts overall."""
-    fame = groups.groupBy("set").agg(F.sum("n").alias("fame"))
+    """Each set with one other: of the sets that share the most parts overall in one of
+    its groups, the one it shares the most with."""
+    fame = groups.join(groups.groupBy("key").agg(F.count("set").alias("n")), "key").groupBy("set").agg(F.sum("n").alias("fame"))
     hubs = groups.join(fame, "set").groupBy("key").agg(F.max(F.struct("fame", "set")).alias("hub")).select("key", F.col("hub.set").alias("hub"))
-    pairs = groups.join(hubs, "key").where("set <> hub")
+    pairs = groups.join(hubs, "key").where("set <> hub").groupBy("set", "hub").count()
+    pairs = pairs.groupBy("set").agg(F.max(F.struct("count", "hub")).alias("best")).select("set", F.col("best.hub").alias("hub"))
     return pairs.select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
 
 
 def _pairs_apart(groups: DataFrame, texts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a part, aren't connected yet and may be similar. Groups of
-    more than BLOCK sets are cut into blocks, and every two blocks make a unit."""
+    """Pairs that share a part, aren't connected yet and may be similar.
+
+    A group of up to BLOCK sets is a unit of work. A larger one is cut into blocks, and
+    only the sets outside its largest component are compared with all blocks.
+    """
     placed = groups.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    placed = placed.join(split, "key").withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    units = placed.select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
-        F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"), "set", "component",
+    parts = placed.groupBy("key", "component").count().groupBy("key").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("most"))
+    split = parts.where("n > most.count").select(
+        "key", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("most.count")) / BLOCK).alias("shares"), F.col("most.component").alias("largest"),
     )
-    units = units.join(texts.select("set", "size", "sketch"), "set").repartition("unit").sortWithinPartitions("unit")
-    return units.mapInArrow(_compare_units(percent), "a long, b long").distinct()
+
+    def units(side: int, own: Column, others: str, at: str) -> Column:
+        """The units of a row: its own place on one axis and all on the other."""
+        places = F.sequence(F.lit(0).cast("long"), F.col(others) - 1)
+        return F.transform(places, lambda i: F.struct((own if at == "block" else i).alias("block"), (i if at == "block" else own).alias("share"), F.lit(side).alias("side")))
+
+    number = F.xxhash64("set")
+    as_block, as_share = units(0, F.pmod(number, "blocks"), "shares", "block"), units(1, F.pmod(number, "shares"), "blocks", "share")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("share"), F.lit(-1).alias("side")))
+    own = F.when(F.col("blocks") == 1, whole).when(F.col("component") == F.col("largest"), as_block).otherwise(F.concat(as_block, as_share))
+    rows = placed.join(split, "key").select("key", "set", "component", F.explode(own).alias("u"))
+    rows = rows.select(F.xxhash64("key", "u.block", "u.share").alias("unit"), F.col("u.side").alias("side"), "set", "component")
+    rows = rows.join(texts.select("set", "size", "sketch"), "set").repartition("unit").sortWithinPartitions("unit")
+    return rows.mapInArrow(_compare_units(percent), "a long, b long").distinct()
 
 
 def _linked(docs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -262,6 +322,7 @@ def _linked(docs: DataFrame, k: int, percent: int) -> DataFrame:
 
     # One text for each set that shares a part, written down as it is read often.
     first = described.where("doc is not null").groupBy("set").agg(F.min(F.struct("doc", "tie", "size")).alias("first")).select("set", "first.*")
+    groups = _promising(groups, first.join(groups.select("set").distinct(), "set"), percent)
     wanted = cut_lineage(first.join(groups.select("set").distinct(), "set"))
     texts = named.join(sent_if_small(wanted), ["doc", "tie"]).select("set", "size", "text")
     folder = work_dir(spark, "near-duplicate-texts")

@@ -107,3 +107,35 @@ def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
             wide = [near_duplicates.wide_sketch(s).view(np.uint64) for s in (shared, larger)]
             assert near_duplicates.flipped(*wide) <= more
             assert near_duplicates.flipped(*wide[::-1]) == near_duplicates.flipped(*wide)
+
+
+def test_similar_sets_share_enough_parts():
+    rng = np.random.default_rng(9)
+    for size in (12, 90, 1300):
+        for percent in (80, 90):
+            whole = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+            # The smallest similar set within it, and one of the same size that differs in as many.
+            smaller = np.sort(rng.permutation(whole)[: -(-percent * len(whole) // 100)])
+            swapped = int(near_duplicates.most_apart(len(whole), len(whole), percent)) // 2
+            other = np.sort(np.concatenate([rng.permutation(whole)[swapped:], rng.integers(0, 2**64, swapped, dtype=np.uint64)]))
+            for a, b in ((whole, smaller), (whole, other)):
+                keys = [dict(zip(near_duplicates.bands(len(s), percent), near_duplicates.part_keys(s, percent), strict=True)) for s in (a, b)]
+                enough = []
+                for band in keys[0].keys() & keys[1].keys():
+                    shared = len(np.intersect1d(keys[0][band], keys[1][band]))
+                    enough.append(all(shared >= near_duplicates.shared_parts(len(s), band, percent) for s in (a, b)))
+                assert any(enough)
+
+
+def test_large_groups_of_near_copies_with_others_between(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(10_000)}" for _ in range(120)]
+    texts = []
+    for i in range(150):
+        # Most are near copies of one text, some keep only half of it.
+        words = base[:60] + [f"x{i}y{j}" for j in range(60)] if i % 10 == 0 else list(base)
+        words[rng.randrange(120)] = "changed"
+        texts.append((i, " ".join(words)))
+    got = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i if i % 10 == 0 else 1 for i, _ in texts}
