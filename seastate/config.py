@@ -51,6 +51,3 @@ TIMESTEP_MINUTES: dict[str, int] = {"10ws": 60, "100ws": 60, "avg_sithick": 1440
 
 # Lateness allowed to streaming wind samples before they are dropped.
 ALLOWED_LATENESS_DAYS = 62
-
-# Cells per side of the tiles that gridded files are split into.
-TILE_CELLS = 60

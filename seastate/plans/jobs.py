@@ -87,41 +87,52 @@ def rerun_exceedance(
     return out
 
 
-def _completed(spark: SparkSession, progress_path: str) -> set[int]:
-    try:
-        return {r.batch for r in spark.read.parquet(progress_path).select("batch").distinct().collect()}
-    except AnalysisException:
-        return set()
+#: Raw wind rows counted between two writes of the resumable job.
+ROWS_AT_ONCE = 500_000_000
+
+
+def _raw_months(table: DataFrame) -> list[tuple[int, int]]:
+    """Year and month of each month from the first to the last sample."""
+    first, last = table.agg(F.min("ts"), F.max("ts")).first()
+    if first is None:
+        return []
+    return [divmod(n, 12) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)]
 
 
 def resumable_exceedance_job(
-    spark: SparkSession,
-    wind: DataFrame,
-    ice: DataFrame,
-    limits: DataFrame,
-    store_path: str,
-    first_year: int = config.FIRST_YEAR,
-    last_year: int = config.LAST_YEAR,
+    spark: SparkSession, wind: DataFrame, ice: DataFrame, limits: DataFrame, store_path: str, rows_at_once: int = ROWS_AT_ONCE
 ) -> DataFrame:
-    """The exceedance job written one year at a time. A year is recorded as
-    done only after its write commits, so a restart after a stop skips the
-    finished years and redoes at most the interrupted one. The remaining
-    years are counted in one pass over the raw tables and checkpointed, so
-    the per-year writes do not rescan them."""
-    progress = f"{store_path}/_progress"
-    done = _completed(spark, progress)
-    todo = [y for y in range(first_year, last_year + 1) if y not in done]
-    if todo:
-        in_range = delivery.period_filter("ts", todo[0], todo[-1])
-        daily = exceedance.raw_exceedance(drop_auxiliary(wind).where(in_range), ice.where(in_range), limits)
-        # Laid out for the store once, so the yearly writes below only filter.
-        daily = cut_lineage(store.store_layout(daily.where(F.year("date").isin(todo))))
-        for year in todo:
-            store.write_partitioned(daily.where(F.col("year") == year), store_path, ["variable", "year", "month"])
-            literal_rows(spark, [("batch", "int")], [(year,)]).write.mode("append").parquet(progress)
-    return store.read_exceedance(spark, store_path).where(
-        F.year("date").between(first_year, last_year)
-    )
+    """The exceedance job written some months at a time.
+
+    The store tells which months of a variable were counted, and for which limits.
+    A restart after a stop neither reads nor counts those again; a variable with other
+    limits than before is counted anew. Months are taken together up to about
+    ``rows_at_once`` wind rows, so small tables are read once and a stop loses little of
+    large ones. Later deliveries for counted months are ``merge_samples``' work.
+    """
+    wind, counted_for = drop_auxiliary(wind), store.limit_notes(limits)
+    done = store.counted_months(spark, store_path, counted_for)
+    months = {True: set(_raw_months(wind)), False: set(_raw_months(ice))}
+    todo = {}
+    for year, month in sorted(months[True] | months[False]):
+        variables = [v for v in counted_for if (year, month) in months[v in config.WIND_VARIABLES] and (v, year, month + 1) not in done]
+        if variables:
+            todo[year, month + 1] = variables
+    at_once = max(1, int(rows_at_once * max(1, len(months[True])) / max(1, wind.count())))
+    for start in range(0, len(todo), at_once):
+        batch = list(todo)[start : start + at_once]
+        (first, last), keys = (batch[0], batch[-1]), ["variable", "year", "month"]
+        wanted = F.broadcast(literal_rows(spark, list(zip(keys, ["string", "int", "int"])), [(v, *m) for m in batch for v in todo[m]]))
+
+        def within(rows: DataFrame, on: list[str]) -> DataFrame:
+            after = F.make_date(F.lit(last[0] + last[1] // 12), F.lit(last[1] % 12 + 1), F.lit(1)).cast("timestamp_ntz")
+            rows = rows.where((F.col("ts") >= F.make_date(F.lit(first[0]), F.lit(first[1]), F.lit(1)).cast("timestamp_ntz")) & (F.col("ts") < after))
+            return rows.withColumns({"year": F.year("ts"), "month": F.month("ts")}).join(wanted, on, "left_semi").drop("year", "month")
+
+        daily = exceedance.raw_exceedance(within(wind, keys), within(ice, keys[1:]), limits)
+        daily = daily.withColumns({"year": F.year("date"), "month": F.month("date")}).join(wanted, keys, "left_semi").drop("year", "month")
+        store.write_exceedance(daily, store_path, counted_for)
+    return store.read_exceedance(spark, store_path)
 
 
 def summarize(exceedance_table: DataFrame, rules: DataFrame, windows: Sequence[int] = config.WINDOWS) -> DataFrame:
@@ -213,12 +224,13 @@ def raw_to_products_job(
     first_year: int = config.FIRST_YEAR,
     last_year: int = config.LAST_YEAR,
 ) -> DataFrame:
-    """Raw samples to the exceedance store (resumable by year), then the
-    three products of every rule combination; returns the products as read
-    back."""
+    """Raw samples of all years to the exceedance store (resumable by month), then
+    the three products of every rule combination over the years from ``first_year`` to
+    ``last_year``; returns the products as read back."""
     rules = rules_ops.normalize_rules(limit_rules)
     limits = rules_ops.rule_limits(rules)
-    table = resumable_exceedance_job(spark, wind, ice, limits, f"{work}/exceedance", first_year, last_year)
+    table = resumable_exceedance_job(spark, wind, ice, limits, f"{work}/exceedance")
+    table = table.where(F.year("date").between(first_year, last_year))
     paths = climatology_job(spark, table, rules, f"{work}/products", period)
     out, _ = read_products(spark, paths, period)
     return out.drop("period")
@@ -240,14 +252,15 @@ def exceedance_upsert_job(
     """
     wind = drop_auxiliary(wind)
     before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-    store.write_exceedance(exceedance.daily_exceedance(wind.where(before), limits), store_path)
+    store.write_exceedance(exceedance.daily_exceedance(wind.where(before), limits), store_path, store.limit_notes(limits))
     return merge_samples(spark, wind, wind.where(~before), limits, store_path)
 
 
 def merge_samples(spark: SparkSession, all_rows: DataFrame, new_rows: DataFrame, limits: DataFrame, store_path: str) -> DataFrame:
     """Recount the days touched by ``new_rows`` from ``all_rows`` and replace
     them in the store. Only the touched months are read, from the raw rows as
-    from the store, and rewritten."""
+    from the store, and rewritten. If ``all_rows`` has the partition columns ``year``
+    and ``month``, only their files are opened."""
     day = ["variable", "cell_id", "date"]
     touched = cut_lineage(new_rows.select("variable", "cell_id", F.to_date("ts").alias("date")).distinct())
     # A calendar-sized list.
@@ -256,14 +269,12 @@ def merge_samples(spark: SparkSession, all_rows: DataFrame, new_rows: DataFrame,
         return store.read_exceedance(spark, store_path)
     first, last = touched.agg(F.min("date"), F.max("date")).first()
     in_range = F.col("ts").between(F.lit(str(first)).cast("timestamp_ntz"), F.lit(f"{last} 23:59:59.999999").cast("timestamp_ntz"))
-    near = all_rows.where(in_range & store.in_months(F.year("ts"), F.month("ts"), months))
+    year, month = (F.col("year"), F.col("month")) if {"year", "month"} <= set(all_rows.columns) else (F.year("ts"), F.month("ts"))
+    near = all_rows.where(in_range & store.in_months(year, month, months))
     rows = near.withColumn("date", F.to_date("ts")).join(touched, day, "left_semi").drop("date")
     recount = exceedance.daily_exceedance(rows, limits)
     kept = store.read_exceedance(spark, store_path, months).join(touched, day, "left_anti")
-    # The merged months are materialised in the checkpoint folder before the
-    # store's partitions are replaced, since they are read from the store.
-    merged = cut_lineage(kept.unionByName(recount))
-    store.write_exceedance(merged, store_path)
+    store.write_exceedance(kept.unionByName(recount), store_path, store.limit_notes(limits))
     return store.read_exceedance(spark, store_path)
 
 

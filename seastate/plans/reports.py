@@ -340,8 +340,7 @@ def exceedance_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gridded_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense grid files per variable and month, and their manifest."""
     out = work_dir(spark, "gridfiles")
-    manifest, written = gridfiles.export_grid_files(_loaded(spark, data_dir), out)
-    written.count()
+    manifest, _ = gridfiles.export_grid_files(_loaded(spark, data_dir), out)
     return manifest
 
 

@@ -4,12 +4,14 @@ import datetime as dt
 import glob
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from seastate import schemas
 from seastate.operators import delivery, rules
 from seastate.plans import jobs
-from seastate.sources import gridfiles, store
+from seastate.sources import gridfiles, snapshots, store
 from seastate.sources.tables import read_table
 
 DELIVERY = "cell_id long, lat double, lon double, variable string, threshold float, time timestamp_ntz, exceed_count float, source_file string"
@@ -64,6 +66,80 @@ def test_exceedance_store_rewrites_only_its_months(spark, scratch_dir):
     assert got == {1: 1, 2: 9, 3: 1}
 
 
+def _hourly(spark, months, value):
+    """Two days of wind in each month of 2001."""
+    rows = [("10ws", 1, 54.0, 5.0, dt.datetime(2001, m, d, h), value) for m in months for d in (1, 2) for h in range(24)]
+    return spark.createDataFrame(rows, "variable string, cell_id long, lat double, lon double, ts timestamp_ntz, value float")
+
+
+def test_raw_count_restarts_where_it_stopped(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "store")
+    ice = spark.createDataFrame([], "cell_id long, lat double, lon double, ts timestamp_ntz, avg_sithick float, avg_siconc float")
+    limits = rules.limits_table(spark, [("10ws", "10")])
+    write, calls = store.write_exceedance, []
+
+    def stopping(*args):
+        calls.append(1)
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(store, "write_exceedance", stopping)
+    with pytest.raises(RuntimeError):
+        jobs.resumable_exceedance_job(spark, _hourly(spark, range(1, 7), 20.0), ice, limits, path, rows_at_once=48)
+    monkeypatch.setattr(store, "write_exceedance", write)
+
+    def counts(table):
+        return {m: n for m, n in table.groupBy(F.month("date")).agg(F.sum("exceed_count")).collect()}
+
+    assert counts(store.read_exceedance(spark, path)) == {1: 48, 2: 48, 3: 48}
+    # Calm wind from now on: months that are counted again show it.
+    calm = _hourly(spark, range(1, 7), 1.0)
+    assert counts(jobs.resumable_exceedance_job(spark, calm, ice, limits, path)) == {1: 48, 2: 48, 3: 48, 4: 0, 5: 0, 6: 0}
+    more = rules.limits_table(spark, [("10ws", "10"), ("10ws", "18")])
+    again = jobs.resumable_exceedance_job(spark, calm, ice, more, path)
+    assert counts(again) == dict.fromkeys(range(1, 7), 0) and again.count() == 24
+
+
+def test_a_stop_leaves_every_month_whole(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "store")
+    limits = rules.limits_table(spark, [("10ws", "10")])
+    before = _hourly(spark, (1, 2), 20.0)
+    assert jobs.exceedance_upsert_job(spark, before.withColumn("received_at", F.col("ts")), limits, path, "2002-01-01").count() == 4
+    late = _hourly(spark, (2,), 1.0).where(F.dayofmonth("ts") == 2)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    # New files are written, but not named in the log yet.
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "partitions", stop)
+        with pytest.raises(RuntimeError):
+            jobs.merge_samples(spark, late, late, limits, path)
+    assert sorted(r.exceed_count for r in store.read_exceedance(spark, path).collect()) == [24, 24, 24, 24]
+    merged = jobs.merge_samples(spark, late, late, limits, path)
+    assert sorted(r.exceed_count for r in merged.collect()) == [0, 24, 24, 24]
+    assert snapshots.unused_writes(spark, path, store.STORE_SCHEMA, store.EXCEEDANCE_KEYS) == []
+    jobs.merge_samples(spark, late, late, limits, path)
+    assert len(snapshots.unused_writes(spark, path, store.STORE_SCHEMA, store.EXCEEDANCE_KEYS)) == 1
+
+
+def test_a_stop_leaves_every_product_whole(spark, scratch_dir, monkeypatch):
+    def products(fraction):
+        return spark.createDataFrame([("mean", "work", 1, 54.0, 5.0, m, None, None, fraction, "1990_1999") for m in range(1, 13)], schemas.PRODUCTS)
+
+    path = os.path.join(scratch_dir, "mean")
+    store.write_statistic(products(0.25), path)
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "partitions", None)
+        with pytest.raises(TypeError):
+            store.write_statistic(products(0.75), path)
+    assert {r.fraction for r in store.read_statistic(spark, path, "1990_1999").collect()} == {0.25}
+    store.write_statistic(products(0.75), path)
+    got = store.read_statistic(spark, path, "1990_1999", ["work"])
+    assert got.count() == 12 and {r.fraction for r in got.collect()} == {0.75}
+
+
 def test_upsert_equals_full_recount_and_repeats_cleanly(spark, data_root, scratch_dir):
     data_dir = os.path.join(data_root, "sf0.001")
     wind = read_table(spark, data_dir, "wind_samples")
@@ -83,16 +159,34 @@ def test_grid_files_round_trip(spark, data_root, scratch_dir):
     data_dir = os.path.join(data_root, "odd")
     lim = rules.limits_table(spark)
     loaded = delivery.load_delivery(read_table(spark, data_dir, "exceed_delivery"), lim).where(F.year("date") == 1995)
-    manifest, written = gridfiles.export_grid_files(loaded, scratch_dir, tile_cells=2)
-    assert written.count() > 0
-    back = gridfiles.ingest_grid_files(spark, os.path.join(scratch_dir, "*", "*.npz"))
+    manifest, written = gridfiles.export_grid_files(loaded, scratch_dir)
     cols = ["variable", "threshold", "cell_id", "lat", "lon", "date", "exceed_count"]
     orig = loaded.select(*cols)
-    assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+    for part_bytes in (gridfiles.PART_BYTES, 1000):  # whole files, then many parts of each
+        back = gridfiles.ingest_grid_files(spark, scratch_dir, part_bytes=part_bytes)
+        assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
     m = manifest.where("variable = '10ws' AND month = 1").first()
     assert m.file_name == "1995_01_01_to_1995_01_31_10ws_timestep_60_daily_thresh_exceed"
-    assert os.path.isdir(os.path.join(scratch_dir, m.file_name))
-    assert glob.glob(os.path.join(scratch_dir, m.file_name, "tile_*.npz"))
+    # One file for each variable and month.
+    files = {os.path.basename(f) for f in glob.glob(os.path.join(scratch_dir, "*"))}
+    assert files == {f"{r.file_name}.npz" for r in manifest.collect()} and len(files) == written.count() == manifest.count()
+
+
+def test_slices_are_whole_days_of_one_file(monkeypatch):
+    monkeypatch.setattr(gridfiles, "SLICE_ROWS", 25)
+    rows = pd.DataFrame([(name, day, i) for name, n in (("a", 10), ("b", 60)) for day in range(5) for i in range(n)], columns=["file_name", "date", "i"])
+    slices = list(gridfiles._slices(rows[i : i + 7] for i in range(0, len(rows), 7)))
+    pd.testing.assert_frame_equal(pd.concat(slices), rows)
+    days = [key for s in slices for key in s[["file_name", "date"]].drop_duplicates().itertuples(index=False)]
+    assert len(days) == len(set(days)) == 10 and all(s["file_name"].nunique() == 1 for s in slices)
+    assert max(len(s) for s in slices) <= 120
+
+
+def test_a_map_of_several_regions_is_one_file(spark, scratch_dir):
+    rows = [(i, 50.0 + i % 40 / 2, i // 40 - 10.0, "10ws", 10.0, dt.datetime(1995, 1, d), 1.0, "a.nc") for i in range(1600) for d in (1, 2)]
+    written = gridfiles.write_delivery_files(spark.createDataFrame(rows, DELIVERY), scratch_dir).collect()
+    assert [(r.n_rows, r.n_lat, r.n_lon, r.n_days) for r in written] == [(3200, 40, 40, 2)]
+    assert gridfiles.read_delivery_files(spark, scratch_dir).exceptAll(spark.createDataFrame(rows, DELIVERY)).count() == 0
 
 
 def test_products_round_trip_and_missing_report(spark, data_root, scratch_dir):
