@@ -136,3 +136,18 @@ def area_days(days: DataFrame, areas: DataFrame, roles: Sequence[str] | None = N
     )
     joined = daily.join(cells, ["combination", "area"])
     return joined.where(F.col("n_present") == F.col("n_cells")).select("combination", "area", "date", "suitable")
+
+
+def area_profile(products: DataFrame, areas: DataFrame, roles: Sequence[str] = ("profile", "both")) -> DataFrame:
+    """Mean, median and 5-95 % band of each profile area, combination and month, side
+    by side, from the saved means and extremes."""
+    stats = products.where(F.col("statistic").isin("mean", "extremes"))
+    means = area_weighted_mean(stats, areas, ["combination", "month", "statistic", "quantile"], roles=roles)
+
+    def of(chosen: Column) -> Column:
+        return F.max(F.when(chosen, F.col("fraction")))
+
+    bands = [of(F.col("quantile") == q).alias(name) for q, name in ((0.05, "q05"), (0.5, "q50"), (0.95, "q95"))]
+    wide = means.groupBy("area", "combination", "month").agg(of(F.col("statistic") == "mean").alias("mean"), *bands)
+    titled = wide.join(F.broadcast(areas.select("area", "title")), "area")
+    return titled.select("area", "title", "combination", F.col("month").cast("int"), "mean", "q05", "q50", "q95")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.expressions import nan_to_null
 from .areas import area_weighted_mean
-from .climatology import criterion_days, extreme_climatology, monthly_climatology, year_month_means
+from .climatology import criterion_days, monthly_summary
 
 STAT_COLUMNS = ("criterion", "cell_id", "lat", "lon", "month", "quantile", "fraction")
 
@@ -39,15 +39,22 @@ def read_reanalysis(stats: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def criterion_statistics(exceedance: DataFrame, quantiles: Sequence[float] = config.QUANTILES) -> DataFrame:
+def criterion_summary(exceedance: DataFrame) -> DataFrame:
+    """Per criterion, cell, year and month: days, and days at 0."""
+    return monthly_summary(criterion_days(exceedance), (), ("criterion",))
+
+
+def criterion_statistics(summary: DataFrame, quantiles: Sequence[float] = config.QUANTILES) -> DataFrame:
     """Per criterion, cell and month: the pooled share of days at 0 (quantile
-    NULL) and quantiles of the yearly shares."""
-    days = criterion_days(exceedance)
-    mean = monthly_climatology(days, keys=("criterion",)).select(
-        "criterion", "cell_id", "lat", "lon", "month", F.lit(None).cast("double").alias("quantile"), "fraction"
+    NULL) and quantiles of the yearly shares, both from one ``criterion_summary``."""
+    qs = [float(q) for q in quantiles]
+    share = F.try_divide("n_suitable", "n_days").cast("double")
+    pooled = summary.groupBy("criterion", "cell_id", "lat", "lon", "month").agg(
+        F.try_divide(F.sum("n_suitable"), F.sum("n_days")).cast("double").alias("mean"), F.percentile(share, qs).alias("yearly")
     )
-    ext = extreme_climatology(year_month_means(days, keys=("criterion",)), quantiles, keys=("criterion",))
-    return mean.unionByName(ext.select(*STAT_COLUMNS))
+    items = [(None, F.col("mean")), *((q, F.element_at("yearly", i + 1)) for i, q in enumerate(qs))]
+    stacked = F.array(*[F.struct(F.lit(q).cast("double").alias("quantile"), value.alias("fraction")) for q, value in items])
+    return pooled.withColumn("s", F.explode(stacked)).select("criterion", "cell_id", "lat", "lon", "month", "s.quantile", "s.fraction")
 
 
 def model_criteria(aliases: DataFrame) -> DataFrame:

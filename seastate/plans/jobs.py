@@ -311,16 +311,18 @@ def siting_report_job(
     else:
         paths = [f"{product_dir}/{s}" for s in STATISTICS]
     products, _ = read_products(spark, paths, period)
+    # The days are read once for the comparison and the cells of the maps.
+    summary = cut_lineage(verification.criterion_summary(exceedance_table))
     written = []
     if verify:
         labels = verification.model_criteria(aliases)
-        criteria = exceedance_table.join(F.broadcast(labels.select("criterion")), "criterion", "left_semi")
+        criteria = summary.join(F.broadcast(labels.select("criterion")), "criterion", "left_semi")
         comparison = verification.compare_sources(
             verification.criterion_statistics(criteria), verification.read_reanalysis(reanalysis, aliases), areas, labels
         )
         written.append(("comparison", comparison))
     if visualize:
-        cells = exceedance_table.select("cell_id", "lat", "lon")
+        cells = summary.select("cell_id", "lat", "lon").distinct()
         lat_axis, lon_axis = grid.axis_table(cells, "lat"), grid.axis_table(cells, "lon")
         keys = ["combination", "cell_id", "lat", "lon", "month"]
         mean = products.where(F.col("statistic") == "mean").select(*keys, "fraction")
@@ -334,21 +336,7 @@ def siting_report_job(
         stats = mean.join(ww, keys, "left")
         written.append(("map_layers", grid.map_layers(stats, lat_axis, lon_axis, windows)))
         written.append(("isolines", grid.isoline_crossings(products.where(F.col("statistic") == "windows"), lat_axis, lon_axis)))
-        profile = products.where(F.col("statistic").isin("mean", "extremes"))
-        means = area_ops.area_weighted_mean(
-            profile, areas, ["combination", "month", "statistic", "quantile"], roles=("profile", "both")
-        )
-        q = F.col("quantile")
-        wide = means.groupBy("area", "combination", "month").agg(
-            F.max(F.when(F.col("statistic") == "mean", F.col("fraction"))).alias("mean"),
-            F.max(F.when(q == 0.05, F.col("fraction"))).alias("q05"),
-            F.max(F.when(q == 0.5, F.col("fraction"))).alias("q50"),
-            F.max(F.when(q == 0.95, F.col("fraction"))).alias("q95"),
-        )
-        titled = wide.join(F.broadcast(areas.select("area", "title")), "area").select(
-            "area", "title", "combination", F.col("month").cast("int"), "mean", "q05", "q50", "q95"
-        )
-        written.append(("area_profile", titled))
+        written.append(("area_profile", area_ops.area_profile(products, areas)))
     manifest = []
     for name, df in written:
         path = f"{out_dir}/reports/{name}"

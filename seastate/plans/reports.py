@@ -373,21 +373,7 @@ def area_weighted_mean_renormalized(spark: SparkSession, data_dir: str) -> DataF
 
 def area_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal profile per profile area and combination."""
-    products = _products(spark, data_dir)
-    areas = _t(spark, data_dir, "areas")
-    stats = products.where(F.col("statistic").isin("mean", "extremes"))
-    means = area_ops.area_weighted_mean(stats, areas, ["combination", "month", "statistic", "quantile"], roles=PROFILE_ROLES)
-    q = F.col("quantile")
-    wide = means.groupBy("area", "combination", "month").agg(
-        F.max(F.when(F.col("statistic") == "mean", F.col("fraction"))).alias("mean"),
-        F.max(F.when(q == 0.05, F.col("fraction"))).alias("q05"),
-        F.max(F.when(q == 0.5, F.col("fraction"))).alias("q50"),
-        F.max(F.when(q == 0.95, F.col("fraction"))).alias("q95"),
-    )
-    titles = areas.select("area", "title")
-    return wide.join(F.broadcast(titles), "area").select(
-        "area", "title", "combination", F.col("month").cast("int"), "mean", "q05", "q50", "q95"
-    )
+    return area_ops.area_profile(_products(spark, data_dir), _t(spark, data_dir, "areas"), PROFILE_ROLES)
 
 
 def area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,7 +408,7 @@ def read_reanalysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_side(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases = _t(spark, data_dir, "source_aliases")
     loaded = _loaded(spark, data_dir).join(F.broadcast(verification.model_criteria(aliases)), "criterion", "left_semi")
-    return verification.criterion_statistics(loaded)
+    return verification.criterion_statistics(verification.criterion_summary(loaded))
 
 
 def stack_sources(spark: SparkSession, data_dir: str) -> DataFrame:

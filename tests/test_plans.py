@@ -59,3 +59,11 @@ def test_delivered_scan_prunes_columns_and_pushes_the_period(spark, data_root):
     assert scans
     for line in scans:
         assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time,1990-01-01T00:00)" in line
+
+
+@pytest.mark.parametrize("name", ["stack_sources", "compare_sources"])
+def test_mean_and_quantiles_of_a_source_share_one_summary(spark, data_root, name):
+    plan = _plan(spark, name, os.path.join(data_root, "odd"))
+    scans = [line for line in plan.splitlines() if "exceed_delivery" in line and "FileScan" in line]
+    # The store's rows and, from two columns, the choice among its files.
+    assert len(scans) == 2, plan
