@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -126,16 +126,18 @@ def area_days(days: DataFrame, areas: DataFrame, roles: Sequence[str] | None = N
 
     An area's cells are those in its box with any combination-day. A date counts
     when all of them have a combination-day, and it is suitable when all of them
-    are. Cells are counted per day before anything is shuffled by area, so large
-    areas stay cheap.
+    are. Each series marks its first day, so the days are read once for both the
+    cells of an area and their dates. Days are counted per date before anything is
+    shuffled by area, so large areas stay cheap.
     """
-    inside = assign_areas(days, areas, roles)
-    cells = inside.groupBy("combination", "area").agg(F.count_distinct("cell_id").alias("n_cells"))
+    first = F.row_number().over(Window.partitionBy("combination", "cell_id").orderBy("date")) == 1
+    inside = assign_areas(days.withColumn("first", first), areas, roles)
     daily = inside.groupBy("combination", "area", "date").agg(
-        F.count(F.lit(1)).alias("n_present"), F.bool_and("suitable").alias("suitable")
+        F.count(F.lit(1)).alias("n_present"), F.bool_and("suitable").alias("suitable"), F.count_if("first").alias("n_first")
     )
-    joined = daily.join(cells, ["combination", "area"])
-    return joined.where(F.col("n_present") == F.col("n_cells")).select("combination", "area", "date", "suitable")
+    n_cells = F.sum("n_first").over(Window.partitionBy("combination", "area"))
+    whole = daily.withColumn("n_cells", n_cells).where(F.col("n_present") == F.col("n_cells"))
+    return whole.select("combination", "area", "date", "suitable")
 
 
 def area_profile(products: DataFrame, areas: DataFrame, roles: Sequence[str] = ("profile", "both")) -> DataFrame:

@@ -16,8 +16,9 @@ def _missing(col: str = "value"):
 
 
 def sample_key_summary(samples: DataFrame) -> DataFrame:
-    """Per sample key: rows, missing rows, distinct non-missing values
-    (exact float32 comparison) and the largest non-missing value."""
+    """The clean table, one row per sample key with its largest non-missing value,
+    and how it came about: rows, missing rows and distinct non-missing values
+    (exact float32 comparison)."""
     v = nan_to_null(F.col("value"))
     return samples.groupBy(*KEY).agg(
         F.first("lat").alias("lat"),
@@ -42,11 +43,6 @@ def sample_quarantine(summary: DataFrame) -> DataFrame:
     return out.where(F.col("r.n") > 0).select(*KEY, "r.reason", F.col("r.n").cast("bigint").alias("n_rows"))
 
 
-def clean_samples(summary: DataFrame) -> DataFrame:
-    """One row per sample key with its largest non-missing value."""
-    return summary.select(*KEY, "lat", "lon", "value")
-
-
 def missing_value_report(observations: DataFrame) -> DataFrame:
     """Per variable and month: rows, missing values, distinct sample keys,
     repeated rows and cells. Counted in stages (per key, per cell, per month),

@@ -472,12 +472,11 @@ def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, repeated and conflicting wind sample keys; the quarantine
-    and the clean one-row-per-key table are written side by side."""
+    """Missing, repeated and conflicting wind sample keys. The clean one-row-per-key
+    table is written with its counters, and the quarantine beside it from those."""
     folder = work_dir(spark, "quarantine")
-    summary = cut_lineage(quality.sample_key_summary(_t(spark, data_dir, "wind_samples")))
-    quality.sample_quarantine(summary).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    quality.clean_samples(summary).write.mode("overwrite").parquet(f"{folder}/clean")
+    quality.sample_key_summary(_t(spark, data_dir, "wind_samples")).write.parquet(f"{folder}/clean")
+    quality.sample_quarantine(spark.read.parquet(f"{folder}/clean")).write.parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
 
 

@@ -6,7 +6,9 @@ import random
 import numpy as np
 import pytest
 
+from seastate.operators.areas import area_days
 from seastate.operators.campaigns import next_finish, simulate_campaigns
+from seastate.operators.grid import axis_table
 from seastate.operators.zones import workable_zones
 
 FIRST = dt.date(1990, 1, 1)
@@ -62,3 +64,34 @@ def test_zones_match_flood_fill(spark):
                     edge += [(y + 1, x), (y - 1, x), (y, x + 1), (y, x - 1)]
             want |= {(level, c): (min(zone), len(zone)) for c in zone}
     assert got == want
+
+
+def test_whole_area_days_match_a_loop_over_the_cells(spark):
+    rng = random.Random(8)
+    cells = {1: (54.0, 5.0), 2: (54.5, 5.5), 3: (55.0, 9.0), 4: (10.0, 10.0)}
+    rows = [(c, i, cell, *cells[cell], FIRST + dt.timedelta(days=i), rng.random() < 0.8)
+            for c in ("A", "B") for i in range(30) for cell in cells if (c, cell) != ("B", 2) and rng.random() < 0.9]
+    days = spark.createDataFrame(rows, "combination string, i int, cell_id long, lat double, lon double, date date, suitable boolean")
+    boxes = {"west": (53.0, 56.0, 4.0, 6.0), "all": (50.0, 60.0, 0.0, 10.0), "empty": (0.0, 1.0, 0.0, 1.0)}
+    areas = spark.createDataFrame([(a, a, "profile", *b) for a, b in boxes.items()],
+                                  "area string, title string, role string, lat_a double, lat_b double, lon_a double, lon_b double")
+    want = set()
+    for area, (south, north, west, east) in boxes.items():
+        for c in ("A", "B"):
+            own = [r for r in rows if r[0] == c and south <= r[3] <= north and west <= r[4] <= east]
+            for i in {r[1] for r in own}:
+                today = [r[6] for r in own if r[1] == i]
+                if len(today) == len({r[2] for r in own}):
+                    want.add((c, area, FIRST + dt.timedelta(days=i), all(today)))
+    assert {tuple(r) for r in area_days(days, areas).collect()} == want
+
+
+def test_axis_positions_of_scattered_stations(spark):
+    rng = random.Random(4)
+    places = [round(rng.uniform(-12.0, 31.0), 3) for _ in range(400)] + [-0.0, 5.0, 5.0]
+    cells = spark.createDataFrame([(p,) for p in places] + [(None,), (float("nan"),)], "lat double")
+    ordered = sorted(set(places))
+    step = float(np.median(np.diff(ordered)))
+    got = sorted(axis_table(cells, "lat").collect())
+    assert [(r.lat, r.lat_idx, r.lat_v0, r.lat_n) for r in got] == [(v, i, ordered[0], len(ordered)) for i, v in enumerate(ordered)]
+    assert all(r.lat_step == pytest.approx(step) for r in got)
