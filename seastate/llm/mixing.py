@@ -134,7 +134,7 @@ def _pick(placed: DataFrame, seed: int, block_words: int) -> DataFrame:
     placed = placed.withColumns({"copies": F.floor(F.col("seats") / F.col("_count")), "_rest": F.col("seats") % F.col("_count"), "_shift": F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), "_count")})
 
     def block_of(word: Column) -> Column:
-        return F.floor(((word + 1) * F.col("_count") - 1).cast("long") / F.col("_length"))
+        return F.floor(word * F.col("_count") / F.col("_length"))
 
     def first_word(block: Column) -> Column:
         return F.ceil(block * F.col("_length") / F.col("_count"))
