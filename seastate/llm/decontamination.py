@@ -25,8 +25,8 @@ from .arrow import text_udf
 
 #: Words of a passage that counts as leaked.
 WINDOW = 10
-#: Bytes of benchmark text in one automaton.
-AUTOMATON_BYTES = 8 << 20
+#: Bytes of benchmark text in one automaton, which takes up to 400 times as much memory.
+AUTOMATON_BYTES = 2 << 20
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")

@@ -23,27 +23,60 @@ _SPACES_AND_CONTINUATIONS = WHITE_SPACE + bytes(range(0x80, 0xC0))
 #: Words of the windows that show repetition inside a text.
 WINDOW = 8
 
-#: Phrases of lines that belong to the site, not to the text.
+#: Phrases of lines that belong to the site, not to the text, in English, German,
+#: French and Spanish.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|licen[sc]ed under|terms of (?:use|service)|privacy policy|cookie policy|we use cookies|"
-    rb"accept (?:all )?cookies|sign up for|subscribe to|click here|enable javascript|share (?:this|on) |powered by",
+    "|".join([
+        "all rights reserved|licen[sc]ed under|terms of (?:use|service)|privacy policy|cookie policy|we use cookies",
+        "accept (?:all )?cookies|sign up for|subscribe to|click here|enable javascript|share (?:this|on) |powered by",
+        "alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|verwende[nt] cookies|cookies akzeptieren|newsletter abonnieren|hier klicken",
+        "tous droits réservés|conditions d.utilisation|politique de confidentialité|utilis(?:e|ons) des cookies|accepter les cookies|cliquez ici|abonnez-vous",
+        "todos los derechos reservados|términos de uso|política de (?:privacidad|cookies)|(?:usa|utiliza)(?:mos)? cookies|aceptar (?:las )?cookies|haga clic|suscríbase",
+    ]).encode(),
     re.IGNORECASE,
 )
-#: Menus and breadcrumbs: three or more items between separators.
-NAVIGATION = re.compile(rb"(?:[^|>\xbb]*(?:\s[|>]\s|\xc2\xbb|\xe2\x80\xba)){3}")
+#: Words up to which a line with such a phrase or a copyright sign is no running text.
+NOTICE_WORDS = 40
+#: What stands between the items of menus and breadcrumbs.
+SEPARATOR = re.compile(r"\s(?:[|>]|·|•)\s|\s?(?:»|›)\s?".encode())
+#: Words up to which the items of a menu are short, and a line is a label.
+LABEL_WORDS = 3
+#: Marks that end sentences or lead on to the next line, in several scripts.
+SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?:;,…。！？：；，।؟۔।")
+CLOSING = "\"')]*_ ”’»“」』）".encode()
 SHOUTING = re.compile(rb"!!|\?\?")
 
 
 def line_fails(line: bytes) -> bool:
-    """Whether a line with words is not running text: over a tenth symbols, a
-    repeated sentence mark for every five words or more, a menu, or a
-    boilerplate phrase."""
-    return (
-        10 * len(line.translate(None, _OTHERS)) > len(line)
-        or 5 * len(SHOUTING.findall(line)) > len(line.split())
-        or NAVIGATION.match(line) is not None
-        or BOILERPLATE.search(line) is not None
-    )
+    """Whether a line with words is not running text:
+
+    * over a tenth of it is symbols, or it repeats a sentence mark for every five
+      words or more;
+    * half of its words or more are links;
+    * it is a menu: short items between two or more separators;
+    * it is a label: up to three words without a digit, sign or sentence end;
+    * it is a notice of up to 40 words with a boilerplate phrase or a copyright sign.
+
+    Only the phrases depend on the language.
+    """
+    words = line.split()
+    if 10 * len(line.translate(None, _OTHERS)) > len(line) or 5 * len(SHOUTING.findall(line)) > len(words):
+        return True
+    if (b"://" in line or b"www." in line) and 2 * sum(b"://" in word or word.startswith(b"www.") for word in words) >= len(words):
+        return True
+    if len(words) <= LABEL_WORDS and _is_label(b" ".join(words)):
+        return True
+    if b"\xc2\xab" not in line:  # an opening quotation mark, whose counterpart separates nothing
+        separators = len(SEPARATOR.findall(line))
+        if separators >= 2 and len(words) - separators <= LABEL_WORDS * (separators + 1):
+            return True
+    return len(words) <= NOTICE_WORDS and (b"\xc2\xa9" in line or BOILERPLATE.search(line) is not None)
+
+
+def _is_label(line: bytes) -> bool:
+    """Letters only, and few enough to be no sentence in a script without spaces."""
+    text = line.decode("utf-8", "replace")
+    return len(text) <= 40 and all(c.isalpha() or c in " -'’&" for c in text) and (text.isascii() or not any("\u3040" <= c <= "\u9fff" for c in text) or len(text) <= 6)
 
 
 FIELDS = {
