@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.expressions import exceedance_file_name, nan_to_null
 from ..session import cut_lineage, qualified
+from .tables import dealt
 
 # Ship the encoder and decoder to Python workers by value, so executors need
 # numpy, pandas and pyarrow but not this package installed.
@@ -43,6 +44,8 @@ WRITTEN = (
 )
 #: Bytes of a file that one task reads.
 PART_BYTES = 64 << 20
+#: Parts that one task reads one after another, on average.
+PARTS_PER_TASK = 4
 #: Rows of a slice; a day with more is one slice.
 SLICE_ROWS = 1 << 20
 
@@ -155,7 +158,7 @@ def _write_files(rows: DataFrame, out_dir: str, encode: Encoder) -> DataFrame:
     """Write a file for each ``file_name`` and return what was written. The rows of a
     file pass through one task slice by slice."""
     folder = qualified(rows.sparkSession, out_dir).rstrip("/")
-    rows = rows.withColumns({"year": F.year("date"), "month": F.month("date")}).repartition("file_name").sortWithinPartitions("file_name", "date")
+    rows = dealt(rows.withColumns({"year": F.year("date"), "month": F.month("date")}), "file_name").sortWithinPartitions("file_name", "date")
     return cut_lineage(rows.mapInPandas(_writer(folder, encode), WRITTEN))
 
 
@@ -210,7 +213,9 @@ def _unpacked(spark: SparkSession, path: str, decode: Decoder, part_bytes: int =
     them and read the slices of their part one by one."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
     parts = files.withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("length") / part_bytes)).cast("int"))
-    parts = parts.select("path", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).repartition("path", "part")
+    # The list of parts is tiny, so without a number Spark would give all of them to one task.
+    tasks = -(-(parts.agg(F.sum("parts")).first()[0] or 1) // PARTS_PER_TASK)
+    parts = parts.select("path", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).repartition(tasks, "path", "part")
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
