@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import nan_to_null
+from ..sources.tables import dealt
 
 KEY = ("variable", "cell_id", "ts")
 
@@ -18,16 +19,21 @@ def _missing(col: str = "value"):
 def sample_key_summary(samples: DataFrame) -> DataFrame:
     """The clean table, one row per sample key with its largest non-missing value,
     and how it came about: rows, missing rows and distinct non-missing values
-    (exact float32 comparison)."""
+    (exact float32 comparison).
+
+    The rows are dealt by variable, cell and day, which serves every step of the
+    count, so they move once. Neighbouring samples stay together and compress well.
+    """
     v = nan_to_null(F.col("value"))
-    return samples.groupBy(*KEY).agg(
+    rows = samples.select(*KEY, "lat", "lon", "value", F.to_date("ts").alias("day"))
+    return dealt(rows, "variable", "cell_id", "day", rows=samples.count()).groupBy(*KEY, "day").agg(
         F.first("lat").alias("lat"),
         F.first("lon").alias("lon"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(_missing()).alias("n_missing"),
         F.count_distinct(v).alias("n_values"),
         F.max(v).alias("value"),
-    )
+    ).drop("day")
 
 
 def sample_quarantine(summary: DataFrame) -> DataFrame:
