@@ -99,18 +99,15 @@ def latest_delivery_samples(samples: DataFrame) -> DataFrame:
 
     The file choice is a small aggregate: per file and variable-cell-month
     its first arrival (partially aggregated before it moves), then the
-    latest file per variable-cell-month. It is joined back on its keys
-    without a hint, so Spark broadcasts it when its measured size is small
-    and otherwise sort-merge joins, splitting a cell-month that holds a
-    large share of the rows (adaptive skew handling). The final grouping is
-    keyed on the sample time, so a densely sampled cell spreads over its
-    samples instead of forming one group.
+    latest file per variable-cell-month. The rows are dealt by these keys, in
+    partitions of a bounded number of rows, and the join with the choice and the
+    final grouping both stay on them.
     """
     keyed = samples.withColumn("ym", F.date_trunc("month", F.col("ts")))
     files = keyed.groupBy("variable", "cell_id", "ym", "source_file").agg(F.min("received_at").alias("arrival"))
     pick = files.groupBy("variable", "cell_id", "ym").agg(F.max(F.struct("arrival", "source_file")).alias("pick"))
     chosen = pick.select("variable", "cell_id", "ym", F.col("pick.source_file").alias("source_file"))
-    kept = keyed.join(chosen, ["variable", "cell_id", "ym", "source_file"], "left_semi")
+    kept = dealt(keyed, "variable", "cell_id", "ym", "source_file", rows=samples.count()).join(chosen, ["variable", "cell_id", "ym", "source_file"], "left_semi")
     # Every kept row of a variable-cell-month carries the chosen file, so
     # grouping by it as well changes no group and keeps the aggregation
     # buffers fixed-width (a hash aggregate rather than a sort).
