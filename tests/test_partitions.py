@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from seastate.operators import delivery, quality, rules, suitability
+from seastate.operators import delivery, exceedance, quality, rules, suitability
 from seastate.sources import gridfiles, tables
 from seastate.streaming import delivered, samples
 
@@ -50,6 +50,18 @@ def test_samples_are_spread_by_rows(wind, monkeypatch):
     assert quality.latest_delivery_samples(wind).rdd.getNumPartitions() == 24
 
 
+def test_raw_counts_are_spread_by_rows(spark, wind, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    limits = rules.limits_table(spark, [("10ws", "8"), ("10ws", "18"), ("avg_sithick", "0.4")])
+    hours = exceedance.daily_exceedance(wind, limits)
+    assert hours.rdd.getNumPartitions() == 24
+    assert sorted((r.threshold, r.exceed_count) for r in hours.collect()) == [(8.0, 6)] * 40 + [(18.0, 0)] * 40
+    ice = wind.where(F.hour("ts") < 3).select("cell_id", "lat", "lon", "ts", F.lit(0.5).alias("avg_sithick"), F.lit(0.0).alias("avg_siconc"))
+    flags = exceedance.ice_threshold_flags(ice, limits)
+    assert flags.rdd.getNumPartitions() == 24
+    assert [r.exceed_count for r in flags.collect()] == [1] * 40
+
+
 def test_sample_summary_moves_rows_once(wind):
     assert plan(quality.sample_key_summary(wind)).count("Exchange hashpartitioning") == 1
 
