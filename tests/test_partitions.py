@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seastate.operators import delivery, exceedance, quality, rules, suitability
-from seastate.sources import gridfiles, tables
+from seastate.plans import jobs
+from seastate.sources import gridfiles, store, tables
 from seastate.streaming import delivered, samples
 
 DELIVERY = "cell_id long, lat double, lon double, variable string, threshold float, time timestamp_ntz, exceed_count float, source_file string"
@@ -62,6 +63,17 @@ def test_raw_counts_are_spread_by_rows(spark, wind, monkeypatch):
     assert [r.exceed_count for r in flags.collect()] == [1] * 40
 
 
+def test_rerun_counts_samples_spread_by_rows(spark, calm_days, wind, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    limits = rules.limits_table(spark, [("10ws", "8")])
+    tasks, write = [], store.write_exceedance
+    monkeypatch.setattr(store, "write_exceedance", lambda counts, path: tasks.append(counts.rdd.getNumPartitions()) or write(counts, path))
+    stored = delivery.load_delivery(calm_days, limits)
+    got = jobs.rerun_exceedance(spark, stored, limits, f"{scratch_dir}/store", wind=wind)
+    assert [r.exceed_count for r in got.collect()] == [6] * 40
+    assert tasks == [24]
+
+
 def test_sample_summary_moves_rows_once(wind):
     assert plan(quality.sample_key_summary(wind)).count("Exchange hashpartitioning") == 1
 
