@@ -26,7 +26,7 @@ def sample_key_summary(samples: DataFrame) -> DataFrame:
     """
     v = nan_to_null(F.col("value"))
     rows = samples.select(*KEY, "lat", "lon", "value", F.to_date("ts").alias("day"))
-    return dealt(rows, "variable", "cell_id", "day", rows=samples.count()).groupBy(*KEY, "day").agg(
+    return dealt(rows, "variable", "cell_id", "day", rows=samples.count(), series=("ts", "value")).groupBy(*KEY, "day").agg(
         F.first("lat").alias("lat"),
         F.first("lon").alias("lon"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -107,7 +107,9 @@ def latest_delivery_samples(samples: DataFrame) -> DataFrame:
     files = keyed.groupBy("variable", "cell_id", "ym", "source_file").agg(F.min("received_at").alias("arrival"))
     pick = files.groupBy("variable", "cell_id", "ym").agg(F.max(F.struct("arrival", "source_file")).alias("pick"))
     chosen = pick.select("variable", "cell_id", "ym", F.col("pick.source_file").alias("source_file"))
-    kept = dealt(keyed, "variable", "cell_id", "ym", "source_file", rows=samples.count()).join(chosen, ["variable", "cell_id", "ym", "source_file"], "left_semi")
+    by = ["variable", "cell_id", "ym", "source_file"]
+    rows = keyed.select(*by, "lat", "lon", "ts", "value")
+    kept = dealt(rows, *by, rows=samples.count(), series=("ts", "value")).join(chosen, by, "left_semi")
     # Every kept row of a variable-cell-month carries the chosen file, so
     # grouping by it as well changes no group and keeps the aggregation
     # buffers fixed-width (a hash aggregate rather than a sort).

@@ -63,6 +63,21 @@ def test_raw_counts_are_spread_by_rows(spark, wind, monkeypatch):
     assert [r.exceed_count for r in flags.collect()] == [1] * 40
 
 
+def test_rows_move_as_lists_to_many_partitions(spark, calm_days, wind, monkeypatch):
+    assert tables.gathered(wind.select("variable", "cell_id", "ts", "value"), ("ts", "value")).count() == 40
+    limits = rules.limits_table(spark, [("10ws", "8"), ("10ws", "18")])
+    days = delivery.load_delivery(calm_days, limits)
+    steps = [lambda: exceedance.daily_exceedance(wind, limits), lambda: quality.sample_key_summary(wind),
+             lambda: quality.latest_delivery_samples(wind), lambda: suitability.by_cell(days)]
+    expected = [sorted(map(str, step().collect())) for step in steps]
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 1)
+    for step, rows in zip(steps, expected, strict=True):
+        many = step()
+        assert "arrays_zip" in plan(many) and plan(many).count("REPARTITION_BY_NUM") == 1
+        assert many.rdd.getNumPartitions() == 240
+        assert sorted(map(str, many.collect())) == rows
+
+
 def test_rerun_counts_samples_spread_by_rows(spark, calm_days, wind, scratch_dir, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
     limits = rules.limits_table(spark, [("10ws", "8")])
